@@ -106,3 +106,97 @@ class VersionedTable:
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no rows (reads at most one row)."""
     return len(df.select(F.lit(1)).take(1)) == 0
+
+
+class PartitionedTable:
+    """A table partitioned by one column, versioned per partition.
+
+    Files live under ``<root>/data/<col>=<value>/_v=<run id>/``. A version is a
+    manifest, one row per live partition naming the run whose files hold it,
+    kept under ``<root>/_manifests/<run id>``; the pointer ``<root>/_current``
+    names the readable manifest. A run writes new files only for the
+    partitions it changes and then publishes a manifest that swaps those
+    partitions in, so untouched partitions are never rewritten, a partition
+    that ends up empty simply leaves the manifest, and readers see either the
+    old or the new version, never a mix.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.schema = schema
+
+    @property
+    def data_root(self) -> str:
+        return f"{self.root}/data"
+
+    def _pointer(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.root)
+
+    def manifest(self) -> list[tuple[str, str]]:
+        """(partition value, run id) pairs of the readable version; one per live partition."""
+        path = self._pointer().current_path()
+        if path is None:
+            return []
+        rows = self.spark.read.parquet(path).select("part", "run").collect()
+        return sorted((r["part"], r["run"]) for r in rows)
+
+    def _leaf(self, part: str, run: str) -> str:
+        return f"{self.data_root}/{self.partition_col}={part}/_v={run}"
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The readable version, optionally only some partitions (by their text value)."""
+        wanted = None if parts is None else set(parts)
+        paths = [self._leaf(p, r) for p, r in self.manifest() if wanted is None or p in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        from pyspark.sql import types as T
+
+        with_run = T.StructType(list(self.schema.fields) + [T.StructField("_v", T.StringType())])
+        df = self.spark.read.schema(with_run).option("basePath", self.data_root).parquet(*paths)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def _written_parts(self, run: str) -> list[str]:
+        pattern = f"{self.data_root}/{self.partition_col}=*/_v={run}"
+        try:
+            files = self.spark.read.option("basePath", self.data_root).parquet(pattern).inputFiles()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
+                return []
+            raise
+        marker = f"/{self.partition_col}="
+        parts = set()
+        for f in files:
+            tail = f.split(marker, 1)[1]
+            parts.add(tail.split("/", 1)[0])
+        return sorted(parts)
+
+    def replace_partitions(self, content: DataFrame, touched: Sequence[str]) -> str:
+        """Publish a version whose ``touched`` partitions hold exactly ``content``.
+
+        ``content`` must hold only rows of touched partitions. Returns the run id.
+        """
+        run = uuid.uuid4().hex
+        cols = [f.name for f in self.schema.fields]
+        (
+            content.select(*cols)
+            .withColumn("_v", F.lit(run))
+            .sortWithinPartitions(self.partition_col)
+            .write.mode("append")
+            .partitionBy(self.partition_col, "_v")
+            .parquet(self.data_root)
+        )
+        written = self._written_parts(run)
+        touched_set = set(touched) | set(written)
+        kept = [(p, r) for p, r in self.manifest() if p not in touched_set]
+        entries = kept + [(p, run) for p in written]
+        manifest_path = f"{self.root}/_manifests/{run}"
+        self.spark.createDataFrame(entries or [], "part string, run string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(manifest_path)
+        self._pointer().publish(manifest_path)
+        return run
+
+    def is_empty(self) -> bool:
+        return not self.manifest() or is_empty(self.read())
