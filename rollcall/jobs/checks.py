@@ -10,92 +10,13 @@ from pyspark.sql import functions as F
 
 from rollcall.jobs.warehouse import QUARANTINE_RULES, gold, inputs, silver
 from rollcall.operators.clean import quarantine_rows
-from rollcall.operators.quality import (
-    accepted_values_violations,
-    check_freshness,
-    check_unique_combination,
-    not_null_violations,
-    quarantine_summary,
-    reconcile_counts,
-    relationship_violations,
-    union_all,
-    unique_violations,
-)
+from rollcall.operators.quality import check_freshness, quarantine_summary, reconcile_counts
 from rollcall.plans import marts
+from rollcall.plans.checks import aggregate_grain, dimension_checks, fact_checks, seed_checks, silver_checks
 from rollcall.settings import DEFAULT, Settings
 from rollcall.sources.extract import source_daily_counts as source_counts_plan
 from rollcall.sources.tables import LOOKUP_KEYS
 
-ACCEPTED_COUNTRY_SOURCES = ("billing", "ip_geo", "unknown")
-
-
-def silver_checks(silver_df: DataFrame, platforms: DataFrame, countries: DataFrame) -> DataFrame:
-    """Key uniqueness, required columns, lookup relationships and accepted country sources."""
-    return union_all(
-        [
-            not_null_violations(silver_df, ["player_id", "registered_at", "registration_date", "country_code"]),
-            unique_violations(silver_df, "player_id"),
-            relationship_violations(silver_df, "platform_code", platforms, "platform_code"),
-            relationship_violations(silver_df, "country_code", countries, "country_code"),
-            accepted_values_violations(silver_df, "country_source", ACCEPTED_COUNTRY_SOURCES),
-        ]
-    )
-
-
-def fact_checks(g: marts.Gold) -> DataFrame:
-    """Unique non-NULL player keys and every foreign key present in its dimension."""
-    f = g.fact
-    return union_all(
-        [
-            not_null_violations(f, ["player_key"]),
-            unique_violations(f, "player_key"),
-            relationship_violations(f, "date_key", g.dim_date, "date_key"),
-            relationship_violations(f, "platform_key", g.dim_platform, "platform_key"),
-            relationship_violations(f, "country_key", g.dim_country, "country_key"),
-            relationship_violations(f, "age_band_key", g.dim_age_band, "age_band_key"),
-            relationship_violations(f, "channel_key", g.dim_channel, "channel_key"),
-        ]
-    )
-
-
-def dimension_checks(g: marts.Gold) -> DataFrame:
-    """Every dimension's surrogate key is non-NULL and unique."""
-    dims = [
-        ("dim_date", g.dim_date, "date_key"),
-        ("dim_country", g.dim_country, "country_key"),
-        ("dim_platform", g.dim_platform, "platform_key"),
-        ("dim_age_band", g.dim_age_band, "age_band_key"),
-        ("dim_channel", g.dim_channel, "channel_key"),
-    ]
-    parts = []
-    for name, df, key in dims:
-        label = f"{name}.{key}"
-        parts.append(not_null_violations(df, [key], [label]))
-        parts.append(unique_violations(df, key, label))
-    return union_all(parts)
-
-
-def seed_checks(lookups: dict[str, DataFrame]) -> DataFrame:
-    """NULL or repeated keys in the lookups, as (table, column, check, key value, violations)."""
-    parts = []
-    for table, df in lookups.items():
-        key = LOOKUP_KEYS[table]
-        for found in (not_null_violations(df, [key]), unique_violations(df, key)):
-            parts.append(
-                found.select(
-                    F.lit(table).alias("table_name"),
-                    F.col("column_name"),
-                    "check_name",
-                    F.col("bad_value").alias("key_value"),
-                    "violations",
-                )
-            )
-    return union_all(parts)
-
-
-def aggregate_grain(aggregate: DataFrame) -> DataFrame:
-    return check_unique_combination(aggregate, marts.AGGREGATE_KEY, "n_rows")
-
 
 def seed_key_checks(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """NULL or repeated keys in the four lookups, read with their declared types."""
