@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,9 +45,16 @@ def daily_counts(df: DataFrame, date_col: str, out_col: str) -> DataFrame:
 
 
 def add_sentinel_members(dim: DataFrame, rows: Sequence[tuple]) -> DataFrame:
-    """Append fixed member rows (same column order as ``dim``) to a dimension."""
-    spark = dim.sparkSession
-    extra = spark.createDataFrame(list(rows), dim.schema)
+    """Append fixed member rows (same column order as ``dim``) to a dimension.
+
+    The rows are generated from a one-row range, so the optimizer knows the
+    dimension stays small and can broadcast it.
+    """
+    fields = dim.schema.fields
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows
+    ]
+    extra = dim.sparkSession.range(1).select(F.inline(F.array(*structs)))
     return dim.unionByName(extra)
 
 
@@ -71,7 +78,3 @@ def pipeline_status(
         F.count_if(F.col("_is_fact")).cast("bigint").alias("total_players"),
         F.lit(as_of).cast("timestamp").alias("built_at"),
     )
-
-
-def one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1).drop("id")

@@ -22,10 +22,11 @@ _POINTER = "_current"
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what is there.
 
-    With ``partition_by``, rows are sorted by the partition columns inside
-    each task first, so every task keeps one output file open at a time.
+    With ``partition_by``, rows are first rebalanced on the partition columns
+    (adaptive execution splits oversized partitions and merges small ones) and
+    sorted inside each task, so each task writes few files, one at a time.
     """
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -182,6 +183,7 @@ class PartitionedTable:
         (
             content.select(*cols)
             .withColumn("_v", F.lit(run))
+            .hint("rebalance", self.partition_col)
             .sortWithinPartitions(self.partition_col)
             .write.mode("append")
             .partitionBy(self.partition_col, "_v")
