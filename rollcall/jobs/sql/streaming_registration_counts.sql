@@ -1,0 +1,47 @@
+with valid as (
+    select * from raw_registrations
+    where player_id is not null and created_at is not null
+),
+kept as (
+    select * from valid
+    qualify row_number() over (
+        partition by player_id
+        order by created_at, _ingested_at, _source_file,
+                 platform nulls first, country_code nulls first, country_source nulls first,
+                 birth_year nulls first, campaign_id nulls first, app_version nulls first,
+                 is_internal nulls first, consent_analytics nulls first
+    ) = 1
+),
+silver as (
+    select
+        k.player_id,
+        k.created_at at time zone 'UTC' as registered_at,
+        cast(k.created_at at time zone 'UTC' as date) as registration_date,
+        case
+            when lower(trim(k.platform, ' ')) in ('pc', 'windows', 'steam', 'epic') then 'pc'
+            when lower(trim(k.platform, ' ')) in ('ps5', 'playstation', 'playstation 5') then 'ps5'
+            when lower(trim(k.platform, ' ')) in ('xbox', 'xsx', 'xss', 'xbox series x') then 'xbox'
+            when lower(trim(k.platform, ' ')) in ('switch', 'nintendo switch') then 'switch'
+            when lower(trim(k.platform, ' ')) in ('ios', 'iphone', 'ipad') then 'ios'
+            when lower(trim(k.platform, ' ')) = 'android' then 'android'
+            else 'unknown'
+        end as platform_code,
+        coalesce(c2.country_code, c3.country_code, 'XX') as country_code,
+        coalesce(lower(k.country_source), 'unknown') as country_source,
+        case
+            when k.birth_year between 1900 and year(k.created_at at time zone 'UTC')
+            then cast(k.birth_year as integer)
+        end as birth_year,
+        nullif(trim(k.campaign_id, ' '), '') as campaign_id,
+        k.app_version,
+        false as is_internal,
+        k.consent_analytics,
+        k._ingested_at at time zone 'UTC' as _bronze_ingested_at,
+        k._source_file,
+        timestamp '2024-07-01 08:00:00' as _loaded_at
+    from kept k
+    left join country_codes c2 on upper(trim(k.country_code, ' ')) = c2.country_code
+    left join country_codes c3 on upper(trim(k.country_code, ' ')) = c3.alpha3
+    where not coalesce(k.is_internal, false)
+)
+select registration_date, platform_code, count(*) as players from silver group by 1, 2
