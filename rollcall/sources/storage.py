@@ -33,6 +33,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def table_rebuild(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Fully replace the table at ``path`` with ``df`` and return the new table.
+
+    The new rows are staged as a new version first (``VersionedTable``), so a
+    plan that reads the table's current version can rebuild it.
+    """
+    return VersionedTable(df.sparkSession, path).replace(df, partition_by)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a table written by ``write_table`` with the column order of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
