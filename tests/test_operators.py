@@ -112,7 +112,9 @@ def hash_value(spark, value):
 
 
 def test_salted_hash_known_value_and_masked_plan(spark):
-    df = spark.range(1).select(salted_hash(F.lit("p1"), "test-salt", spark).alias("k"))
+    df = spark.createDataFrame([("p1",)], "player_id string").select(
+        salted_hash("player_id", "test-salt", spark).alias("k")
+    )
     assert df.first()["k"] == "ebd6a8c62072b17a3086a446fe8bcd425e202c02c32bfcd7adf546568005f112"
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
