@@ -230,3 +230,33 @@ def column_arrival_report(spark: SparkSession, tables_dir: str, settings: Settin
         ]
     )
     return stats.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def referral_code_adoption(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per landing date: rows, rows carrying a referral code, and their share.
+
+    The referral code was added to the source schema later; this shows the
+    day the column started to carry data and how often it is filled since.
+    """
+    bronze = inputs(spark, tables_dir).raw_registrations
+    filled = F.col("referral_code").isNotNull() & (F.trim("referral_code") != F.lit(""))
+    daily = bronze.groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(filled).cast("bigint").alias("with_referral"),
+    )
+    return daily.withColumn("share", (F.col("with_referral") / F.col("rows")).cast("double"))
+
+
+def country_resolution_path(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per landing date: how raw country codes resolved (alpha-2, alpha-3, no match, missing)."""
+    t = inputs(spark, tables_dir)
+    mapping = code_mapping(t.country_codes, ["country_code", "alpha3"], "country_code")
+    norm = F.upper(F.trim(F.col("country_code")))
+    matched = t.raw_registrations.select("ingest_date", "country_code").join(mapping, norm == F.col("_code"), "left")
+    by = F.col("_matched_by")
+    return matched.groupBy("ingest_date").agg(
+        F.count_if(by == 0).cast("bigint").alias("alpha2_rows"),
+        F.count_if(by == 1).cast("bigint").alias("alpha3_rows"),
+        F.count_if(by.isNull() & F.col("country_code").isNotNull()).cast("bigint").alias("unresolved_rows"),
+        F.count_if(F.col("country_code").isNull()).cast("bigint").alias("missing_rows"),
+    )

@@ -121,3 +121,16 @@ def aggregate_restatements(spark: SparkSession, tables_dir: str, settings: Setti
         | ~F.col("old_suppressed").eqNullSafe(F.col("new_suppressed"))
     )
     return joined.where(changed).drop("_o", "_n")
+
+
+def suppression_rate_by_day(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per day: dashboard cells and players, how many are hidden, and the hidden share of players."""
+    cells = true_cells(gold(spark, tables_dir, settings), settings.min_cell_size)
+    hidden = F.col("is_suppressed")
+    daily = cells.groupBy("registration_date").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(hidden).cast("bigint").alias("hidden_cells"),
+        F.sum("n").cast("bigint").alias("players"),
+        F.sum(F.when(hidden, F.col("n")).otherwise(0)).cast("bigint").alias("hidden_players"),
+    )
+    return daily.withColumn("hidden_share", (F.col("hidden_players") / F.col("players")).cast("double"))

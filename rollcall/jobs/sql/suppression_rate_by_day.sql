@@ -1,0 +1,100 @@
+with valid as (
+    select * from raw_registrations
+    where player_id is not null and created_at is not null
+),
+kept as (
+    select * from valid
+    qualify row_number() over (
+        partition by player_id
+        order by created_at, _ingested_at, _source_file,
+                 platform nulls first, country_code nulls first, country_source nulls first,
+                 birth_year nulls first, campaign_id nulls first, app_version nulls first,
+                 is_internal nulls first, consent_analytics nulls first
+    ) = 1
+),
+silver as (
+    select
+        k.player_id,
+        k.created_at at time zone 'UTC' as registered_at,
+        cast(k.created_at at time zone 'UTC' as date) as registration_date,
+        case
+            when lower(trim(k.platform, ' ')) in ('pc', 'windows', 'steam', 'epic') then 'pc'
+            when lower(trim(k.platform, ' ')) in ('ps5', 'playstation', 'playstation 5') then 'ps5'
+            when lower(trim(k.platform, ' ')) in ('xbox', 'xsx', 'xss', 'xbox series x') then 'xbox'
+            when lower(trim(k.platform, ' ')) in ('switch', 'nintendo switch') then 'switch'
+            when lower(trim(k.platform, ' ')) in ('ios', 'iphone', 'ipad') then 'ios'
+            when lower(trim(k.platform, ' ')) = 'android' then 'android'
+            else 'unknown'
+        end as platform_code,
+        coalesce(c2.country_code, c3.country_code, 'XX') as country_code,
+        coalesce(lower(k.country_source), 'unknown') as country_source,
+        case
+            when k.birth_year between 1900 and year(k.created_at at time zone 'UTC')
+            then cast(k.birth_year as integer)
+        end as birth_year,
+        nullif(trim(k.campaign_id, ' '), '') as campaign_id,
+        k.app_version,
+        false as is_internal,
+        k.consent_analytics,
+        k._ingested_at at time zone 'UTC' as _bronze_ingested_at,
+        k._source_file,
+        timestamp '2024-07-01 08:00:00' as _loaded_at
+    from kept k
+    left join country_codes c2 on upper(trim(k.country_code, ' ')) = c2.country_code
+    left join country_codes c3 on upper(trim(k.country_code, ' ')) = c3.alpha3
+    where not coalesce(k.is_internal, false)
+)
+,
+fact as (
+    select
+        sha256(s.player_id || 'demo-salt') as player_key,
+        cast(strftime(s.registration_date, '%Y%m%d') as integer) as date_key,
+        md5(s.platform_code) as platform_key,
+        md5(s.country_code) as country_key,
+        md5(coalesce(b.age_band_label, 'Unknown')) as age_band_key,
+        md5(case
+                when s.campaign_id is null then '__organic__'
+                when s.campaign_id in (select campaign_id from campaigns) then s.campaign_id
+                else '__unknown__'
+            end) as channel_key,
+        s.registration_date,
+        s.consent_analytics
+    from silver s
+    left join age_bands b
+      on b.age_band_label <> 'Unknown'
+     and cast(year(s.registered_at) as integer) - s.birth_year between b.min_age and b.max_age
+),
+star as (
+    select
+        f.*,
+        c.country_code, c.country_name, c.region,
+        p.platform_code, p.platform_name, p.platform_family,
+        a.age_band_label, a.sort_order as age_band_sort, a.is_minor,
+        ch.campaign_id, ch.channel, ch.partner
+    from fact f
+    join (select md5(country_code) as country_key, * from country_codes) c using (country_key)
+    join (select md5(platform_code) as platform_key, * from platforms) p using (platform_key)
+    join (select md5(age_band_label) as age_band_key, * from age_bands) a using (age_band_key)
+    join (
+        select md5(campaign_id) as channel_key, campaign_id, channel, partner
+        from (
+            select campaign_id, channel, partner from campaigns
+            union all select '__organic__', 'Organic', 'None'
+            union all select '__unknown__', 'Unknown', 'Unknown'
+        )
+    ) ch using (channel_key)
+)
+,
+cells as (
+    select registration_date, count(*) as n
+    from star
+    group by registration_date, region, country_name, platform_family, platform_name,
+             age_band_label, age_band_sort, channel
+)
+select registration_date, count(*) as cells,
+       count(*) filter (where n < 10) as hidden_cells,
+       sum(n) as players,
+       coalesce(sum(n) filter (where n < 10), 0) as hidden_players,
+       coalesce(sum(n) filter (where n < 10), 0) / sum(n) as hidden_share
+from cells
+group by registration_date

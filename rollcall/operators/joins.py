@@ -37,9 +37,10 @@ def _replace(df: DataFrame, name: str, value: Column, drop: Sequence[str]) -> Da
 def code_mapping(
     lookup: DataFrame, match_cols: Sequence[str], result_col: str
 ) -> DataFrame:
-    """(code, resolved) pairs: every spelling in ``match_cols`` mapped to ``result_col``.
+    """(code, resolved, matched-by) rows: every spelling in ``match_cols`` mapped to ``result_col``.
 
-    An earlier match column wins when the same code appears in several.
+    An earlier match column wins when the same code appears in several;
+    ``_matched_by`` is the winning column's position in ``match_cols``.
     """
     parts = [
         lookup.select(
@@ -49,7 +50,12 @@ def code_mapping(
         for i, m in enumerate(match_cols)
     ]
     candidates = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("_code").isNotNull())
-    return candidates.groupBy("_code").agg(F.min("_pick").getField("value").alias("_resolved"))
+    best = candidates.groupBy("_code").agg(F.min("_pick").alias("_best"))
+    return best.select(
+        "_code",
+        F.col("_best.value").alias("_resolved"),
+        F.col("_best.prio").alias("_matched_by"),
+    )
 
 
 def resolve_code(
@@ -71,7 +77,7 @@ def resolve_code(
     norm = F.upper(F.trim(F.col(col)))
     joined = df.join(mapping, norm == F.col("_code"), "left")
     value = F.coalesce(F.col("_resolved"), F.lit(default))
-    return _replace(joined, out_col or col, value, drop=["_code", "_resolved"])
+    return _replace(joined, out_col or col, value, drop=["_code", "_resolved", "_matched_by"])
 
 
 def resolve_member(

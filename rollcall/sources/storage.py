@@ -136,6 +136,7 @@ class PartitionedTable:
         self.root = root.rstrip("/")
         self.partition_col = partition_col
         self.schema = schema
+        self._manifest: list[tuple[str, str]] | None = None  # this writer's last published manifest
 
     @property
     def data_root(self) -> str:
@@ -145,12 +146,18 @@ class PartitionedTable:
         return VersionedTable(self.spark, self.root)
 
     def manifest(self) -> list[tuple[str, str]]:
-        """(partition value, run id) pairs of the readable version; one per live partition."""
-        path = self._pointer().current_path()
-        if path is None:
-            return []
-        rows = self.spark.read.parquet(path).select("part", "run").collect()
-        return sorted((r["part"], r["run"]) for r in rows)
+        """(partition value, run id) pairs of the readable version; one per live partition.
+
+        The list is read once and then kept, since this object is the table's
+        only writer and updates it on every publish.
+        """
+        if self._manifest is None:
+            path = self._pointer().current_path()
+            if path is None:
+                return []
+            rows = self.spark.read.parquet(path).select("part", "run").collect()
+            self._manifest = sorted((r["part"], r["run"]) for r in rows)
+        return list(self._manifest)
 
     def _leaf(self, part: str, run: str) -> str:
         return f"{self.data_root}/{self.partition_col}={part}/_v={run}"
@@ -207,6 +214,7 @@ class PartitionedTable:
             "overwrite"
         ).parquet(manifest_path)
         self._pointer().publish(manifest_path)
+        self._manifest = sorted(entries)
         return run
 
     def is_empty(self) -> bool:
