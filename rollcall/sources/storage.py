@@ -137,6 +137,7 @@ class PartitionedTable:
         self.partition_col = partition_col
         self.schema = schema
         self._manifest: list[tuple[str, str]] | None = None  # this writer's last published manifest
+        self._frames: dict[tuple[str, ...], DataFrame] = {}  # reads of the current version, listed once
 
     @property
     def data_root(self) -> str:
@@ -165,14 +166,16 @@ class PartitionedTable:
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The readable version, optionally only some partitions (by their text value)."""
         wanted = None if parts is None else set(parts)
-        paths = [self._leaf(p, r) for p, r in self.manifest() if wanted is None or p in wanted]
+        paths = tuple(self._leaf(p, r) for p, r in self.manifest() if wanted is None or p in wanted)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        from pyspark.sql import types as T
+        if paths not in self._frames:
+            from pyspark.sql import types as T
 
-        with_run = T.StructType(list(self.schema.fields) + [T.StructField("_v", T.StringType())])
-        df = self.spark.read.schema(with_run).option("basePath", self.data_root).parquet(*paths)
-        return df.select(*[f.name for f in self.schema.fields])
+            with_run = T.StructType(list(self.schema.fields) + [T.StructField("_v", T.StringType())])
+            df = self.spark.read.schema(with_run).option("basePath", self.data_root).parquet(*paths)
+            self._frames[paths] = df.select(*[f.name for f in self.schema.fields])
+        return self._frames[paths]
 
     def _written_parts(self, run: str) -> list[str]:
         pattern = f"{self.data_root}/{self.partition_col}=*/_v={run}"
@@ -215,6 +218,7 @@ class PartitionedTable:
         ).parquet(manifest_path)
         self._pointer().publish(manifest_path)
         self._manifest = sorted(entries)
+        self._frames = {}
         return run
 
     def is_empty(self) -> bool:
