@@ -3,8 +3,8 @@
 Reports on the fact start from ``star_cells``: fact rows counted per key
 combination and then joined to the dimensions, so every join and the final
 grouping work on cells instead of players. Calendar grids (every day or week
-by every region or family) are generated from the data's own date range with
-``sequence`` and a scalar subquery, never by pairing tables.
+by every region or family) are generated with ``sequence`` up to the data's
+own last date, never by pairing tables.
 """
 
 from __future__ import annotations
@@ -40,12 +40,37 @@ def _share(part: str, partition: list[str]) -> Column:
     return (F.col(part) / F.sum(part).over(Window.partitionBy(*partition))).cast("double")
 
 
-def day_grid(labels: DataFrame, label: str, start: date, last_day: Column) -> DataFrame:
-    """Every (day from ``start`` to ``last_day``, label) pair; empty when ``last_day`` is earlier."""
-    days = F.when(last_day >= F.lit(start), F.sequence(F.lit(start), last_day)).otherwise(
-        F.array().cast("array<date>")
+def filled_series(
+    counts: DataFrame,
+    labels: DataFrame,
+    label: str,
+    time_col: str,
+    value: str,
+    start: Column,
+    step: Column,
+    last: DataFrame,
+) -> DataFrame:
+    """``counts`` on a complete grid: every time from ``start`` to the latest time in
+    ``last`` by every label in ``labels``; missing counts are 0.
+
+    ``last`` is reduced to its latest time by a global aggregate (partial
+    maxima per task, so one row crosses the network); that row and one row
+    per label are then combined with a window over a single partition. This
+    keeps the heavy input in one plan, where a scalar subquery would be
+    planned and computed again.
+    """
+    marks = labels.select(
+        F.col(label), F.lit(None).cast(last.schema[time_col].dataType).alias(time_col), F.lit(True).alias("_grid")
+    )
+    ends = last.agg(F.max(time_col).alias(time_col)).select(
+        F.lit(None).cast("string").alias(label), F.col(time_col), F.lit(False).alias("_grid")
+    )
+    stacked = marks.unionByName(ends).withColumn("_last", F.max(time_col).over(Window.partitionBy()))
+    times = F.when(F.col("_last") >= start, F.sequence(start, F.col("_last"), step))
+    grid = stacked.where("_grid").select(label, F.explode(times).alias(time_col))
+    return grid.join(counts, [time_col, label], "left").select(
+        time_col, label, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)
     )
-    return labels.select(F.col(label), F.explode(days).alias("date_day"))
 
 
 def weekly_registrations_by_region(
@@ -133,11 +158,10 @@ def rolling_7day_registrations(
     g = gold(spark, tables_dir, settings)
     cells = star_cells(g)
     daily = cells.groupBy(F.col("registration_date").alias("date_day"), "region").agg(_n().alias("daily"))
-    last_day = g.fact.agg(F.max("registration_date")).scalar()
     regions = inputs(spark, tables_dir).country_codes.select("region").distinct()
-    grid = day_grid(regions, "region", GRID_START, last_day)
-    filled = grid.join(daily, ["date_day", "region"], "left").select(
-        "date_day", "region", F.coalesce(F.col("daily"), F.lit(0)).cast("bigint").alias("daily")
+    fact_days = g.fact.select(F.col("registration_date").alias("date_day"))
+    filled = filled_series(
+        daily, regions, "region", "date_day", "daily", F.lit(GRID_START), F.expr("INTERVAL 1 DAY"), fact_days
     )
     w = Window.partitionBy("region").orderBy("date_day").rowsBetween(-6, 0)
     return filled.withColumn("rolling_7d", F.sum("daily").over(w).cast("bigint"))
@@ -156,17 +180,17 @@ def week_over_week_growth(
     weekly = cells.groupBy(_week("registration_date").alias("week_start"), "platform_family").agg(
         _n().alias("registrations")
     )
-    first_week = F.date_trunc("week", F.lit(GRID_START))
-    last_week = g.fact.agg(F.max(F.date_trunc("week", F.col("registration_date")))).scalar()
-    weeks = F.when(
-        last_week >= first_week, F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))
-    ).otherwise(F.array().cast("array<timestamp>"))
     families = inputs(spark, tables_dir).platforms.select("platform_family").distinct()
-    grid = families.select("platform_family", F.explode(weeks).alias("week_start"))
-    filled = grid.join(weekly, ["week_start", "platform_family"], "left").select(
-        "week_start",
+    fact_weeks = g.fact.select(_week("registration_date").alias("week_start"))
+    filled = filled_series(
+        weekly,
+        families,
         "platform_family",
-        F.coalesce(F.col("registrations"), F.lit(0)).cast("bigint").alias("registrations"),
+        "week_start",
+        "registrations",
+        F.date_trunc("week", F.lit(GRID_START)),
+        F.expr("INTERVAL 7 DAYS"),
+        fact_weeks,
     )
     w = Window.partitionBy("platform_family").orderBy("week_start")
     prev = F.lag("registrations").over(w)
