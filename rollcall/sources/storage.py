@@ -220,6 +220,3 @@ class PartitionedTable:
         self._manifest = sorted(entries)
         self._frames = {}
         return run
-
-    def is_empty(self) -> bool:
-        return not self.manifest() or is_empty(self.read())
