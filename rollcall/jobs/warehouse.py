@@ -8,11 +8,14 @@ returns a DataFrame. The folder holds ``raw_registrations`` (bronze),
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.clean import quarantine_rows
 from rollcall.operators.dedup import first_per_key
 from rollcall.plans import marts
+from rollcall.plans.silver import QUARANTINE_RULES
 from rollcall.plans import silver as silver_plan
 from rollcall.plans.dimensions import (
     build_dim_age_band as dim_age_band_plan,
@@ -22,13 +25,12 @@ from rollcall.plans.dimensions import (
     build_dim_platform as dim_platform_plan,
 )
 from rollcall.session import use_utc
-from rollcall.settings import DEFAULT, Settings
+from rollcall.settings import DEFAULT, UTC, Settings
 from rollcall.sources.storage import rebuild_and_read, write_partitioned_and_read
 from rollcall.sources.tables import Inputs
 
-# Quarantine rules, in order: the first failed rule names the reason.
-QUARANTINE_RULES = [("player_id", "missing_player_id"), ("created_at", "missing_created_at")]
-
+# Default point in time for rebuilding silver as it stood then (audits, backfills).
+AUDIT_CUTOFF = datetime(2024, 4, 1, 0, 0, 0, tzinfo=UTC)
 
 def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     use_utc(spark)
@@ -59,14 +61,11 @@ def build_silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
     )
 
 
-def silver_as_of(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Silver as it stood at 2024-04-01 00:00 UTC, from the bronze rows ingested by then."""
-    from datetime import datetime
-
-    from rollcall.settings import UTC
-
+def silver_as_of(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT, cutoff: datetime = AUDIT_CUTOFF
+) -> DataFrame:
+    """Silver as it stood at ``cutoff``, rebuilt from the bronze rows ingested by then."""
     t = inputs(spark, tables_dir)
-    cutoff = datetime(2024, 4, 1, 0, 0, 0, tzinfo=UTC)
     return silver_plan.silver_as_of(t.raw_registrations, t.country_codes, cutoff)
 
 

@@ -20,6 +20,9 @@ from rollcall.operators.dedup import dedup_first
 from rollcall.operators.joins import resolve_code
 
 REQUIRED = ("player_id", "created_at")
+# Quarantine rules for rows missing a required column, in order: the first
+# failed rule names the reason.
+QUARANTINE_RULES = [("player_id", "missing_player_id"), ("created_at", "missing_created_at")]
 DEDUP_ORDER = ("created_at", "_ingested_at", "_source_file")
 # Bronze columns that silver reads.
 BRONZE_COLUMNS = (

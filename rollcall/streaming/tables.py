@@ -23,10 +23,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rollcall.functions.text import alias_map
 from rollcall.operators.clean import quarantine_rows
 from rollcall.plans.incremental import merge_upsert
-from rollcall.plans.silver import SILVER_COLUMNS, SILVER_SCHEMA, kept_copies, standardize
+from rollcall.plans.silver import QUARANTINE_RULES, SILVER_COLUMNS, SILVER_SCHEMA, kept_copies, standardize
 from rollcall.sources.storage import PartitionedTable
 
-QUARANTINE_RULES = [("player_id", "missing_player_id"), ("created_at", "missing_created_at")]
 FEED_COLUMNS = ["quarantine_reason", "player_id", "created_at", "_ingested_at", "_source_file"]
 # Raw columns that order copies sharing (created_at, _ingested_at, _source_file),
 # as the batch dedup orders them.

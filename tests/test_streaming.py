@@ -24,7 +24,7 @@ def t(day, hour=12):
     return dt.datetime(2024, 4, day, hour, tzinfo=UTC)
 
 
-def _files(spark, landing):
+def _files(spark, landing, only=None):
     batches = [
         [_row("a", t(1), t(2, 5), src="b1"), _row("b", t(1), t(2, 5), src="b1"), _row(None, t(1), t(2, 5), src="b1")],
         # b's later copy differs but orders later: b stays on day 1 as pc.
@@ -35,6 +35,8 @@ def _files(spark, landing):
         [_row("e", t(6), t(7, 5), src="b4"), _row("e", t(6), t(7, 5), src="b4"), _row("a", t(6), t(7, 5), src="b4")],
     ]
     for i, rows in enumerate(batches):
+        if only is not None and i not in only:
+            continue
         spark.createDataFrame(rows, BRONZE_DDL).coalesce(1).write.parquet(f"{landing}/ingest_date=2024-04-0{i + 1}")
         # Distinct modification times keep the arrival order.
         for name in os.listdir(f"{landing}/ingest_date=2024-04-0{i + 1}"):
@@ -85,3 +87,18 @@ def test_quarantine_feed_appends_once(spark, scratch_dir):
         ("missing_player_id", None),
     ]
     assert spark.read.parquet(sink).columns == st.FEED_COLUMNS
+
+
+def test_counts_resume_after_a_stop_with_new_files(spark, small_dir, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    sink = os.path.join(scratch_dir, "counts")
+    ck = os.path.join(scratch_dir, "ck")
+    _files(spark, landing, only={0, 1})
+    st.registration_counts(st.bronze_stream(spark, landing, BRONZE_SCHEMA, 1), sink, ck)
+    bronze = _files(spark, landing, only={2, 3})
+    st.registration_counts(st.bronze_stream(spark, landing, BRONZE_SCHEMA, 1), sink, ck)
+    countries = read_table(spark, small_dir, "country_codes")
+    want = build_silver(bronze, countries, None).groupBy("registration_date", "platform_code").agg(
+        F.count(F.lit(1)).alias("players")
+    )
+    assert normalized(spark.read.parquet(sink).collect()) == normalized(want.collect())
