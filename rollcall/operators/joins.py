@@ -1,10 +1,10 @@
 """Lookup joins: code resolution, membership with sentinels, range bands, star joins.
 
-Lookups are small tables. These joins carry no broadcast hint except where a
-lookup's size is bounded by construction; Catalyst compares each side's
-estimated size with ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-execution re-checks the real size at run time, so a lookup that grows falls
-back to a shuffle join on its own.
+Lookups are small tables. The equi-joins carry no broadcast hint: Catalyst
+compares each side's estimated size with ``spark.sql.autoBroadcastJoinThreshold``
+and adaptive execution re-checks the real size at run time, so a lookup that
+grows falls back to a shuffle join on its own. The range join broadcasts its
+band table only after counting it.
 """
 
 from __future__ import annotations
@@ -103,6 +103,12 @@ def resolve_member(
     return _replace(joined, out_col or col, value, drop=["_member"])
 
 
+# Largest band table broadcast to every task; larger ones use a binned join.
+MAX_BROADCAST_BANDS = 10_000
+# Width of the value bins used by the binned range join.
+BAND_BIN_WIDTH = 16
+
+
 def band_join(
     df: DataFrame,
     value_col: str,
@@ -117,17 +123,29 @@ def band_join(
 
     Bands with a NULL bound (and the ``default`` band) are left out first, so a
     NULL value or one outside every band gets ``default``. Overlapping bands
-    would repeat a row, once per matching band. Bands are non-overlapping
-    integer ranges, so there are at most as many as distinct values they
-    cover; the table is broadcast and each row checks every band.
+    would repeat a row, once per matching band.
+
+    The band table is counted first. Up to ``MAX_BROADCAST_BANDS`` rows it is
+    broadcast and each row checks every band. Beyond that, bands are spread
+    over fixed-width value bins and joined on the bin (an equi-join that
+    Spark can shuffle), then filtered on the bounds.
     """
     b = bands.where(
         F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(label) != F.lit(default))
     ).select(F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), F.col(label).alias("_band"))
     v = F.col(value_col)
-    joined = df.join(F.broadcast(b), v.between(F.col("_lo"), F.col("_hi")), "left")
+    inside = v.between(F.col("_lo"), F.col("_hi"))
+    if b.count() <= MAX_BROADCAST_BANDS:
+        joined = df.join(F.broadcast(b), inside, "left")
+        drop = ["_lo", "_hi", "_band"]
+    else:
+        w = F.lit(BAND_BIN_WIDTH)
+        binned = b.withColumn("_bin", F.explode(F.sequence(F.floor(F.col("_lo") / w), F.floor(F.col("_hi") / w))))
+        keyed = df.withColumn("_vbin", F.floor(v / w))
+        joined = keyed.join(binned, (F.col("_vbin") == F.col("_bin")) & inside, "left")
+        drop = ["_lo", "_hi", "_band", "_bin", "_vbin"]
     value = F.coalesce(F.col("_band"), F.lit(default))
-    return _replace(joined, out_col, value, drop=["_lo", "_hi", "_band"])
+    return _replace(joined, out_col, value, drop=drop)
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:

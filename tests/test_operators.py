@@ -209,3 +209,17 @@ def test_table_rebuild_can_read_its_own_previous_version(spark, scratch_dir):
     first = table_rebuild(spark.createDataFrame([(1,), (2,)], "x int"), path)
     second = table_rebuild(first.select((F.col("x") * 10).alias("x")), path)
     assert sorted(r["x"] for r in second.collect()) == [10, 20]
+
+
+def test_band_join_binned_path_matches_broadcast(spark, monkeypatch):
+    from rollcall.operators import joins
+
+    bands = spark.createDataFrame(
+        [("a", 0, 12), ("b", 13, 40), ("c", 41, 120), ("Unknown", None, None), ("wide", 200, 260)],
+        "age_band_label string, min_age int, max_age int",
+    )
+    ages = spark.createDataFrame([(1, 0), (2, 12), (3, 13), (4, 120), (5, 121), (6, None), (7, 230)], "id int, age int")
+    fast = {r["id"]: r["age_band_label"] for r in joins.band_join(ages, "age", bands).collect()}
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BANDS", 0)
+    binned = {r["id"]: r["age_band_label"] for r in joins.band_join(ages, "age", bands).collect()}
+    assert fast == binned == {1: "a", 2: "a", 3: "b", 4: "c", 5: "Unknown", 6: "Unknown", 7: "wide"}
