@@ -12,9 +12,11 @@ repeats.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from rollcall.plans.incremental import merge_upsert
 from rollcall.plans.silver import QUARANTINE_RULES, SILVER_COLUMNS, SILVER_SCHEMA, kept_copies, standardize
 from rollcall.sources.storage import PartitionedTable
 
+# The stateful function below runs in Python workers. Shipping this module's
+# functions by value means workers need pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED_COLUMNS = ["quarantine_reason", "player_id", "created_at", "_ingested_at", "_source_file"]
 # Raw columns that order copies sharing (created_at, _ingested_at, _source_file),
 # as the batch dedup orders them.
