@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import age_at_event
 from rollcall.functions.text import alias_map
 from rollcall.jobs.warehouse import inputs, silver
-from rollcall.operators.clean import exclude_flagged
+from rollcall.operators.clean import exclude_flagged, quarantine_rows
 from rollcall.operators.joins import code_mapping
-from rollcall.plans.silver import MIN_BIRTH_YEAR, kept_copies, standardize
+from rollcall.plans.silver import MIN_BIRTH_YEAR, QUARANTINE_RULES, kept_copies, standardize
 from rollcall.settings import DEFAULT, Settings
 
 # Bronze attributes compared between copies of one player.
@@ -260,3 +260,11 @@ def country_resolution_path(spark: SparkSession, tables_dir: str, settings: Sett
         F.count_if(by.isNull() & F.col("country_code").isNotNull()).cast("bigint").alias("unresolved_rows"),
         F.count_if(F.col("country_code").isNull()).cast("bigint").alias("missing_rows"),
     )
+
+
+def quarantine_daily_trend(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Bronze rows rejected for a missing player id or sign-up time, per landing date and
+    reason, over all loads (the quarantine table itself keeps only recent rows)."""
+    bronze = inputs(spark, tables_dir).raw_registrations
+    rejected = quarantine_rows(bronze, QUARANTINE_RULES)
+    return rejected.groupBy("ingest_date", "quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
