@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -73,7 +73,14 @@ def quarantine_feed(stream: DataFrame, sink: str, checkpoint: str) -> None:
     )
 
 
-KEPT_SCHEMA = SILVER_SCHEMA  # kept copies of every player; internal ones act as tombstones
+# Kept copies of every player (internal ones act as tombstones), partitioned
+# by a hash bucket of the player id.
+KEPT_SCHEMA = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("_bucket", T.IntegerType())])
+KEPT_BUCKETS = 256
+
+
+def player_bucket(col: str = "player_id", buckets: int = KEPT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 class StreamingSilver:
@@ -81,19 +88,25 @@ class StreamingSilver:
 
     The table behind it holds every player's kept copy, internal players
     included, so that a later copy of an internal player cannot bring it
-    back. A stored row is replaced only by a copy that orders strictly
-    earlier, which makes replaying a micro-batch a no-op. Readers see the
-    rows whose kept copy is not internal.
+    back. It is partitioned by a hash bucket of the player id, so a
+    micro-batch reads and rewrites only the buckets its players fall in. A
+    stored row is replaced only by a copy that orders strictly earlier, which
+    makes replaying a micro-batch a no-op. Readers see the rows whose kept
+    copy is not internal.
     """
 
-    def __init__(self, spark: SparkSession, root: str, countries: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, countries: DataFrame, buckets: int = KEPT_BUCKETS):
         self.spark = spark
-        self.table = PartitionedTable(spark, f"{root}/kept", "registration_date", KEPT_SCHEMA)
+        self.table = PartitionedTable(spark, f"{root}/kept", "_bucket", KEPT_SCHEMA)
         self.countries = countries
+        self.buckets = buckets
 
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        candidates = standardize(kept_copies(batch), self.countries, None)
-        stored = self.table.read().select(
+        candidates = standardize(kept_copies(batch), self.countries, None).withColumn(
+            "_bucket", player_bucket("player_id", self.buckets)
+        )
+        buckets = [str(r[0]) for r in candidates.select("_bucket").distinct().collect()]
+        stored = self.table.read(parts=buckets).select(
             "player_id",
             F.struct("registered_at", "_bronze_ingested_at", "_source_file").alias("_stored"),
         )
@@ -101,9 +114,9 @@ class StreamingSilver:
         winners = (
             candidates.join(stored, "player_id", "left")
             .where(F.col("_stored").isNull() | (order < F.col("_stored")))
-            .select(*SILVER_COLUMNS)
+            .select(*[f.name for f in KEPT_SCHEMA.fields])
         )
-        merge_upsert(self.table, winners, "player_id")
+        merge_upsert(self.table, winners, "player_id", partition_follows_key=True)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint))
