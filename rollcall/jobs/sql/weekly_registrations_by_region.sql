@@ -84,5 +84,7 @@ star as (
         )
     ) ch using (channel_key)
 )
-select cast(date_trunc('week', registration_date) as timestamp) as week_start, region, count(*) as registrations
-from star group by 1, 2
+select cast(date_trunc('week', s.registration_date) as timestamp) as week_start, s.region, count(*) as registrations
+from star s
+where s.registration_date between date '2024-01-01' and date '2025-07-01'
+group by 1, 2
