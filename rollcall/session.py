@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 _REDACTION_KEY = "spark.sql.redaction.string.regex"
 
@@ -51,3 +54,28 @@ def redact_in_plans(spark: SparkSession, secret: str) -> None:
     if pattern in parts:
         return
     spark.conf.set(_REDACTION_KEY, "|".join(parts + [pattern]) if parts else pattern)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
+    """A small DataFrame of literal rows, built inside the JVM.
+
+    For bookkeeping rows (pointers, manifests, cursors, check summaries). The
+    rows travel as one JSON text literal that Spark parses, so no Python
+    worker is started to read them (as ``createDataFrame`` on Python rows
+    would) and the plan holds one literal however many rows there are.
+    """
+    struct = schema if isinstance(schema, StructType) else _parse_schema(spark, schema)
+    names = [f.name for f in struct.fields]
+    payload = json.dumps([dict(zip(names, row)) for row in rows], default=str)
+    array_type = ArrayType(struct)
+    return spark.range(1).select(F.inline(F.from_json(F.lit(payload), array_type)))
+
+
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def _parse_schema(spark: SparkSession, ddl: str) -> StructType:
+    """The schema a DDL string describes (no job runs)."""
+    if ddl not in _SCHEMAS:
+        _SCHEMAS[ddl] = spark.createDataFrame([], ddl).schema
+    return _SCHEMAS[ddl]

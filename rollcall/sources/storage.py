@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.session import new_work_dir
+from rollcall.session import literal_rows, new_work_dir
 
 _POINTER = "_current"
 
@@ -83,7 +83,7 @@ class VersionedTable:
 
     def publish(self, version_path: str) -> None:
         """Point readers at a staged version."""
-        self.spark.createDataFrame([(version_path,)], "path string").coalesce(1).write.mode(
+        literal_rows(self.spark, [(version_path,)], "path string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(self.pointer_path)
 
@@ -213,7 +213,7 @@ class PartitionedTable:
         kept = [(p, r) for p, r in self.manifest() if p not in touched_set]
         entries = kept + [(p, run) for p in written]
         manifest_path = f"{self.root}/_manifests/{run}"
-        self.spark.createDataFrame(entries or [], "part string, run string").coalesce(1).write.mode(
+        literal_rows(self.spark, entries, "part string, run string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(manifest_path)
         self._pointer().publish(manifest_path)
