@@ -26,7 +26,7 @@ from rollcall.plans.dimensions import (
 )
 from rollcall.session import use_utc
 from rollcall.settings import DEFAULT, UTC, Settings
-from rollcall.sources.storage import rebuild_and_read, write_partitioned_and_read
+from rollcall.sources.storage import rebuild_and_read
 from rollcall.sources.tables import Inputs
 
 # Default point in time for rebuilding silver as it stood then (audits, backfills).
@@ -56,9 +56,7 @@ def build_silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
 
     Written partitioned by registration_date to a fresh folder and read back.
     """
-    return write_partitioned_and_read(
-        silver(spark, tables_dir, settings), "silver", ["registration_date"]
-    )
+    return rebuild_and_read(silver(spark, tables_dir, settings), "silver", ["registration_date"])
 
 
 def silver_as_of(

@@ -55,10 +55,6 @@ def rebuild_and_read(df: DataFrame, name: str, partition_by: Sequence[str] = ())
     return read_back(spark, path, df)
 
 
-def write_partitioned_and_read(df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
-    return rebuild_and_read(df, name, partition_by)
-
-
 class VersionedTable:
     """A table whose readers see one complete version at a time.
 
