@@ -43,7 +43,11 @@ def main(argv: list[str] | None = None) -> int:
         with open(args.salt_file, encoding="utf-8") as fh:
             settings = replace(settings, salt=fh.readline().rstrip("\n"))
 
-    spark = SparkSession.builder.appName(f"rollcall-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"rollcall-{args.job}")
+        .config("spark.ui.enabled", "false")  # a batch job needs no web UI
+        .getOrCreate()
+    )
     result = jobs[args.job](spark, args.tables_dir, settings)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
