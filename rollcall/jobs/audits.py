@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import age_at_event
 from rollcall.functions.text import alias_map
-from rollcall.jobs.warehouse import inputs, silver
+from rollcall.jobs.warehouse import build_silver, inputs, silver
 from rollcall.operators.clean import exclude_flagged, quarantine_rows
 from rollcall.operators.joins import code_mapping
 from rollcall.plans.silver import MIN_BIRTH_YEAR, QUARANTINE_RULES, kept_copies, standardize
@@ -268,3 +268,26 @@ def quarantine_daily_trend(spark: SparkSession, tables_dir: str, settings: Setti
     bronze = inputs(spark, tables_dir).raw_registrations
     rejected = quarantine_rows(bronze, QUARANTINE_RULES)
     return rejected.groupBy("ingest_date", "quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def silver_partition_health(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per silver date partition after a full build: rows, files and bytes on storage.
+
+    Many small files per date slow every later read; this shows where the
+    write's rebalancing leaves them. File sizes come from Spark's file
+    metadata columns, so no file system listing is needed.
+    """
+    written = build_silver(spark, tables_dir, settings)
+    files = written.select(
+        "registration_date",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_size").alias("_size"),
+    )
+    per_file = files.groupBy("registration_date", "_file").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size")
+    )
+    return per_file.groupBy("registration_date").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.sum("_size").cast("bigint").alias("bytes"),
+    )

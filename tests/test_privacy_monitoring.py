@@ -122,3 +122,13 @@ def test_complementary_suppression_job_leaves_no_single_hidden_cell(spark, small
         for members in groups.values():
             hidden = sum(r["is_suppressed"] for r in members)
             assert hidden != 1 or all(r["is_suppressed"] for r in members)
+
+
+def test_silver_partition_health_accounts_for_every_row(spark, small_dir):
+    from rollcall.jobs import audits
+
+    health = audits.silver_partition_health(spark, small_dir).collect()
+    silver_rows = privacy.silver(spark, small_dir).count()
+    assert sum(r["rows"] for r in health) == silver_rows
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in health)
+    assert len({r["registration_date"] for r in health}) == len(health)
