@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.session import redact_in_plans
-
 # Stands in for NULL parts of a multi-column natural key.
 _NULL_PART = "␀null"
 
@@ -33,11 +31,12 @@ def surrogate_key(*cols: Column | str) -> Column:
 def salted_hash(col: Column | str, salt: str, spark: SparkSession | None = None) -> Column:
     """Lowercase hex SHA-256 of the value followed directly by ``salt``.
 
-    The salt is registered for redaction, so plans that Spark prints or logs
-    show it masked.
+    The salt reaches the expression as data, through a scalar subquery over a
+    one-row table. Plans, explain output and event logs name the subquery, and
+    never hold the salt.
     """
     if not salt:
         raise ValueError("a non-empty salt is required")
     session = spark or SparkSession.active()
-    redact_in_plans(session, salt)
-    return F.sha2(F.concat(_col(col).cast("string"), F.lit(salt)), 256)
+    secret = session.createDataFrame([(salt,)], "salt string").scalar()
+    return F.sha2(F.concat(_col(col).cast("string"), secret), 256)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs.checks import source_snapshots
 from rollcall.jobs.warehouse import inputs, silver
 from rollcall.plans.daily import daily_run, stage_and_check
 from rollcall.plans.publish import Warehouse
-from rollcall.session import new_work_dir
+from rollcall.session import new_work_dir, shared_root
 from rollcall.settings import DEFAULT, Settings
 from rollcall.sources.tables import LOOKUP_KEYS
 
@@ -35,9 +37,12 @@ def gated_publish(spark: SparkSession, tables_dir: str, settings: Settings = DEF
 
 
 def run_daily(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The whole daily job in a fresh folder: extract from the source table, stream the new
+    """The whole daily job: extract from the source table, stream the new
     files into bronze (on top of the existing bronze table), grade freshness, merge silver,
-    rebuild quarantine and gold, check and publish. Returns the publish gate's summary."""
+    rebuild quarantine and gold, check and publish. Returns the publish gate's summary.
+
+    The cursor, checkpoints and tables stay in one folder for each tables folder, so the next
+    run, or a restart of a failed one, goes on from there."""
     t = inputs(spark, tables_dir)
-    root = new_work_dir(spark, "daily")
+    root = f"{shared_root(spark)}/rollcall/daily/{sha256(tables_dir.encode()).hexdigest()[:16]}"
     return daily_run(spark, t.accounts, _lookups(spark, tables_dir), root, settings, history=t.raw_registrations)

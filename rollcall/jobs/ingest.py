@@ -16,7 +16,7 @@ from rollcall.plans.incremental import incremental_silver_run, silver_table
 from rollcall.plans.silver import SILVER_COLUMNS
 from rollcall.session import new_work_dir
 from rollcall.settings import DEFAULT, UTC, Settings
-from rollcall.sources.extract import ACCOUNT_COLUMNS, WatermarkStore, watermarked_extract
+from rollcall.sources.extract import WatermarkStore, watermarked_extract
 from rollcall.sources.tables import ACCOUNT_SCHEMA, table_path
 from rollcall.streaming.ingest import file_stream_ingest, read_bronze
 
@@ -37,8 +37,8 @@ def extract_registrations(spark: SparkSession, tables_dir: str, settings: Settin
     store = WatermarkStore(spark, f"{root}/state/watermark")
     result = watermarked_extract(t.accounts, f"{root}/landing", settings, store)
     if result.registrations_path is None:
-        return spark.createDataFrame([], ACCOUNT_SCHEMA)
-    return spark.read.schema(ACCOUNT_SCHEMA).parquet(result.registrations_path).select(*ACCOUNT_COLUMNS)
+        return t.accounts.limit(0)
+    return spark.read.schema(t.accounts.schema).parquet(result.registrations_path)
 
 
 def as_file_glob(path: str) -> str:
@@ -62,8 +62,8 @@ def bronze_file_ingest(spark: SparkSession, tables_dir: str, settings: Settings
     for _ in range(2):
         file_stream_ingest(spark, landing, bronze, f"{root}/_checkpoints/raw_registrations", ACCOUNT_SCHEMA)
     out = read_bronze(spark, bronze)
-    cols = [c for c in ACCOUNT_COLUMNS if c in out.columns] + ["_ingested_at", "_source_file"]
-    return out.select(*cols)
+    lineage = ["_ingested_at", "_source_file"]
+    return out.select(*(c for c in out.columns if c not in lineage), *lineage)
 
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

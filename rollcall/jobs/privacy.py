@@ -71,7 +71,7 @@ def quasi_identifier_risk(spark: SparkSession, tables_dir: str, settings: Settin
 def salt_rotation_mapping(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each player's key under the current salt mapped to the key under the next salt.
 
-    No raw id leaves the job, and both salts are masked in logged plans.
+    No raw id leaves the job, and logged plans hold neither salt.
     """
     s = silver(spark, tables_dir, settings)
     return s.select(

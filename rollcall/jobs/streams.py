@@ -12,13 +12,14 @@ from rollcall.jobs.ingest import as_file_glob
 from rollcall.jobs.warehouse import inputs
 from rollcall.session import new_work_dir
 from rollcall.settings import DEFAULT, Settings
+from rollcall.sources.storage import VersionedTable
 from rollcall.sources.tables import BRONZE_SCHEMA, table_path
 from rollcall.streaming import tables as st
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs(spark, tables_dir)
-    return st.bronze_stream(spark, as_file_glob(table_path(tables_dir, "raw_registrations")), BRONZE_SCHEMA, 1)
+    return st.bronze_stream(spark, as_file_glob(table_path(tables_dir, "raw_registrations")), BRONZE_SCHEMA)
 
 
 def streaming_quarantine_feed(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -40,4 +41,4 @@ def streaming_registration_counts(spark: SparkSession, tables_dir: str, settings
     """Real players per sign-up day and platform, maintained from the bronze stream."""
     root = new_work_dir(spark, "registration_counts")
     st.registration_counts(_bronze(spark, tables_dir), f"{root}/counts", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/counts").select("registration_date", "platform_code", "players")
+    return VersionedTable(spark, f"{root}/counts").read().select("registration_date", "platform_code", "players")

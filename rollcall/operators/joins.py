@@ -103,8 +103,6 @@ def resolve_member(
     return _replace(joined, out_col or col, value, drop=["_member"])
 
 
-# Largest band table broadcast to every task; larger ones use a binned join.
-MAX_BROADCAST_BANDS = 10_000
 # Width of the value bins used by the binned range join.
 BAND_BIN_WIDTH = 16
 
@@ -125,25 +123,19 @@ def band_join(
     NULL value or one outside every band gets ``default``. Overlapping bands
     would repeat a row, once per matching band.
 
-    The band table is counted first. Up to ``MAX_BROADCAST_BANDS`` rows it is
-    broadcast and each row checks every band. Beyond that, bands are spread
-    over fixed-width value bins and joined on the bin (an equi-join that
-    Spark can shuffle), then filtered on the bounds.
+    Bands are spread over fixed-width bins of values and joined on the bin, then
+    filtered on the bounds: an equi-join, which Spark broadcasts or shuffles by
+    the size of the band table.
     """
     b = bands.where(
         F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(label) != F.lit(default))
     ).select(F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), F.col(label).alias("_band"))
     v = F.col(value_col)
     inside = v.between(F.col("_lo"), F.col("_hi"))
-    if b.count() <= MAX_BROADCAST_BANDS:
-        joined = df.join(F.broadcast(b), inside, "left")
-        drop = ["_lo", "_hi", "_band"]
-    else:
-        w = F.lit(BAND_BIN_WIDTH)
-        binned = b.withColumn("_bin", F.explode(F.sequence(F.floor(F.col("_lo") / w), F.floor(F.col("_hi") / w))))
-        keyed = df.withColumn("_vbin", F.floor(v / w))
-        joined = keyed.join(binned, (F.col("_vbin") == F.col("_bin")) & inside, "left")
-        drop = ["_lo", "_hi", "_band", "_bin", "_vbin"]
+    w = F.lit(BAND_BIN_WIDTH)
+    binned = b.withColumn("_bin", F.explode(F.sequence(F.floor(F.col("_lo") / w), F.floor(F.col("_hi") / w))))
+    joined = df.withColumn("_vbin", F.floor(v / w)).join(binned, (F.col("_vbin") == F.col("_bin")) & inside, "left")
+    drop = ["_lo", "_hi", "_band", "_bin", "_vbin"]
     value = F.coalesce(F.col("_band"), F.lit(default))
     return _replace(joined, out_col, value, drop=drop)
 

@@ -10,6 +10,7 @@ least two, or none shown.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +52,18 @@ def complementary_suppression(
     key: Sequence[str],
     work_dir: str,
     count_col: str = "n",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Hide more cells, round by round, until no group has exactly one hidden and a shown cell.
 
     ``cells`` carries ``key``, the group columns, the true ``count_col`` and
     ``is_suppressed`` (primary suppression). Every qualifying group acts in
     the same round. Each round's table is written under ``work_dir`` and read
-    back, so the plan does not grow with the number of rounds.
+    back, so the plan does not grow with the number of rounds. Each round hides
+    at least one more cell, so the rounds end.
     """
     spark = cells.sparkSession
     current = cells
-    for round_no in range(max_rounds):
+    for round_no in count():
         marks = _next_marks(current, groups, key, count_col).withColumn("_mark", F.lit(True))
         if len(marks.take(1)) == 0:
             return current
@@ -73,7 +74,6 @@ def complementary_suppression(
         path = f"{work_dir}/round_{round_no:04d}"
         write_table(updated, path)
         current = read_back(spark, path, updated)
-    raise RuntimeError(f"complementary suppression did not settle in {max_rounds} rounds")
 
 
 def group_size_profile(df: DataFrame, group: Sequence[str], max_size: int) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Session helpers: UTC clock, the shared work folder and plan redaction."""
+"""Session helpers: UTC clock, the shared work folder, and small values kept there."""
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-_REDACTION_KEY = "spark.sql.redaction.string.regex"
-
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Make date functions work in UTC: every date in this library is a UTC date."""
@@ -39,21 +37,38 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/rollcall/{purpose}/{uuid.uuid4().hex}"
 
 
-def redact_in_plans(spark: SparkSession, secret: str) -> None:
-    """Hide ``secret`` in every plan this session prints or logs.
+class StateLog:
+    """A small value that readers always find whole, kept as numbered text entries in a folder.
 
-    Spark replaces text that matches ``spark.sql.redaction.string.regex`` in
-    explain output and in the SQL plans it records, so a salt that enters a
-    plan as a literal never shows in either.
+    A write adds an entry and touches no earlier one, and Spark shows an entry
+    only when it is complete. So a write that fails leaves the last value
+    readable.
     """
-    if not secret:
-        return
-    pattern = re.escape(secret)
-    current = spark.conf.get(_REDACTION_KEY, None) or ""
-    parts = [p for p in current.split("|") if p] if current else []
-    if pattern in parts:
-        return
-    spark.conf.set(_REDACTION_KEY, "|".join(parts + [pattern]) if parts else pattern)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _newest(self) -> tuple[int, str | None]:
+        try:
+            entries = self.spark.read.option("recursiveFileLookup", False).text(self.path)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return 0, None
+            raise
+        if "entry" not in entries.columns:  # no entry is complete yet
+            return 0, None
+        rows = entries.select(F.col("entry").cast("long").alias("entry"), "value").orderBy(F.desc("entry")).take(1)
+        return (rows[0]["entry"], rows[0]["value"]) if rows else (0, None)
+
+    def read(self) -> str | None:
+        """The last complete value, or None before the first."""
+        return self._newest()[1]
+
+    def write(self, value: str) -> None:
+        """Add a value of one line."""
+        number = self._newest()[0] + 1
+        literal_rows(self.spark, [(value,)], "value string").coalesce(1).write.mode("append").text(f"{self.path}/entry={number}")
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:

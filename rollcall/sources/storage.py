@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.session import literal_rows, new_work_dir
+from rollcall.session import StateLog, literal_rows, new_work_dir
 
 _POINTER = "_current"
 
@@ -58,8 +58,8 @@ def rebuild_and_read(df: DataFrame, name: str, partition_by: Sequence[str] = ())
 class VersionedTable:
     """A table whose readers see one complete version at a time.
 
-    Versions are folders ``<root>/v_<id>``; a one-row Parquet pointer
-    ``<root>/_current`` names the readable one. ``stage`` writes a version
+    Versions are folders ``<root>/v_<id>``; a log of pointers,
+    ``<root>/_current``, names the readable one last. ``stage`` writes a version
     without exposing it; ``publish`` moves the pointer.
     """
 
@@ -67,10 +67,6 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def pointer_path(self) -> str:
-        return f"{self.root}/{_POINTER}"
-
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a new version; readers keep the current one."""
         path = f"{self.root}/v_{uuid.uuid4().hex}"
@@ -79,18 +75,10 @@ class VersionedTable:
 
     def publish(self, version_path: str) -> None:
         """Point readers at a staged version."""
-        literal_rows(self.spark, [(version_path,)], "path string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.pointer_path)
+        StateLog(self.spark, f"{self.root}/{_POINTER}").write(version_path)
 
     def current_path(self) -> str | None:
-        try:
-            rows = self.spark.read.parquet(self.pointer_path).select("path").take(1)
-        except Exception as exc:  # no pointer yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-                return None
-            raise
-        return rows[0]["path"] if rows else None
+        return StateLog(self.spark, f"{self.root}/{_POINTER}").read()
 
     def read(self, schema=None) -> DataFrame | None:
         """The published version, or None before the first publish."""

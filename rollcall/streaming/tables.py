@@ -26,7 +26,7 @@ from rollcall.functions.text import alias_map
 from rollcall.operators.clean import quarantine_rows
 from rollcall.plans.incremental import merge_upsert
 from rollcall.plans.silver import QUARANTINE_RULES, SILVER_COLUMNS, SILVER_SCHEMA, kept_copies, standardize
-from rollcall.sources.storage import PartitionedTable
+from rollcall.sources.storage import PartitionedTable, VersionedTable
 
 # The stateful function below runs in Python workers. Shipping this module's
 # functions by value means workers need pandas and PySpark, not this package.
@@ -221,7 +221,7 @@ def registration_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.where(F.col("players") > 0).write.mode("overwrite").parquet(sink)
+        VersionedTable(batch.sparkSession, sink).replace(batch.where(F.col("players") > 0))
 
     _run(
         totals.writeStream.outputMode("complete")

@@ -211,7 +211,7 @@ def test_table_rebuild_can_read_its_own_previous_version(spark, scratch_dir):
     assert sorted(r["x"] for r in second.collect()) == [10, 20]
 
 
-def test_band_join_binned_path_matches_broadcast(spark, monkeypatch):
+def test_band_join_takes_inclusive_bounds_across_bins(spark):
     from rollcall.operators import joins
 
     bands = spark.createDataFrame(
@@ -219,7 +219,5 @@ def test_band_join_binned_path_matches_broadcast(spark, monkeypatch):
         "age_band_label string, min_age int, max_age int",
     )
     ages = spark.createDataFrame([(1, 0), (2, 12), (3, 13), (4, 120), (5, 121), (6, None), (7, 230)], "id int, age int")
-    fast = {r["id"]: r["age_band_label"] for r in joins.band_join(ages, "age", bands).collect()}
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BANDS", 0)
     binned = {r["id"]: r["age_band_label"] for r in joins.band_join(ages, "age", bands).collect()}
-    assert fast == binned == {1: "a", 2: "a", 3: "b", 4: "c", 5: "Unknown", 6: "Unknown", 7: "wide"}
+    assert binned == {1: "a", 2: "a", 3: "b", 4: "c", 5: "Unknown", 6: "Unknown", 7: "wide"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans.silver import build_silver
 from rollcall.settings import UTC
+from rollcall.sources.storage import VersionedTable
 from rollcall.sources.tables import BRONZE_SCHEMA, read_table
 from rollcall.streaming import tables as st
 from tests.oracle import normalized
@@ -61,7 +62,7 @@ def test_streaming_silver_and_counts_equal_batch(spark, small_dir, scratch_dir):
     st.registration_counts(
         st.bronze_stream(spark, landing, BRONZE_SCHEMA, 1), sink, os.path.join(scratch_dir, "ck_counts")
     )
-    counts = spark.read.parquet(sink)
+    counts = VersionedTable(spark, sink).read()
     expected = want.groupBy("registration_date", "platform_code").agg(F.count(F.lit(1)).alias("players"))
     assert normalized(counts.collect()) == normalized(expected.collect())
 
@@ -69,7 +70,7 @@ def test_streaming_silver_and_counts_equal_batch(spark, small_dir, scratch_dir):
     st.registration_counts(
         st.bronze_stream(spark, landing, BRONZE_SCHEMA, 1), sink, os.path.join(scratch_dir, "ck_counts")
     )
-    assert normalized(spark.read.parquet(sink).collect()) == normalized(expected.collect())
+    assert normalized(VersionedTable(spark, sink).read().collect()) == normalized(expected.collect())
     silver.run(st.bronze_stream(spark, landing, BRONZE_SCHEMA, 1), os.path.join(scratch_dir, "ck_silver"))
     assert normalized(silver.read().drop("_loaded_at").collect()) == normalized(want.collect())
 
@@ -86,7 +87,7 @@ def test_quarantine_feed_appends_once(spark, scratch_dir):
         ("missing_created_at", "d"),
         ("missing_player_id", None),
     ]
-    assert spark.read.parquet(sink).columns == st.FEED_COLUMNS
+    assert VersionedTable(spark, sink).read().columns == st.FEED_COLUMNS
 
 
 def test_counts_resume_after_a_stop_with_new_files(spark, small_dir, scratch_dir):
@@ -101,4 +102,4 @@ def test_counts_resume_after_a_stop_with_new_files(spark, small_dir, scratch_dir
     want = build_silver(bronze, countries, None).groupBy("registration_date", "platform_code").agg(
         F.count(F.lit(1)).alias("players")
     )
-    assert normalized(spark.read.parquet(sink).collect()) == normalized(want.collect())
+    assert normalized(VersionedTable(spark, sink).read().collect()) == normalized(want.collect())
