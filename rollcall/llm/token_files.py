@@ -66,9 +66,10 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``write_token_files`` with ``start``, the ids of all documents before each.
 
-    The counts of the parts, one for each file, give where a part starts.
+    The counts of the parts give where a part starts. They are broadcast: one
+    row for each partition that wrote a file, so ids are never shuffled.
     """
     rows = spark.read.parquet(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    return rows.join(parts, "part").withColumn("start", F.col("start") + F.col("before")).drop("before", "part")
+    return rows.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before")).drop("before", "part")
