@@ -70,12 +70,12 @@ def word_scores(weights: np.ndarray, words: pa.Array) -> np.ndarray:
     return score / np.sqrt(np.diff(limits))[:, None]
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, transitions: np.ndarray, with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Forward-backward over chains side by side.
 
     ``scores`` is chain by place by language, zero beyond a chain's end. Returns
-    the probability of each language at each place, and the expected number of
-    transitions between languages by place.
+    the probability of each language at each place and, on demand, that of each
+    pair of languages at each place and the next.
     """
     chains, length, languages = scores.shape
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
@@ -89,8 +89,11 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
         step = (backward[:, t + 1] * local[:, t + 1]) @ move.T
         backward[:, t] = step / step.sum(axis=1, keepdims=True)
     both = forward * backward
+    both /= both.sum(axis=2, keepdims=True)
+    if not with_pairs:
+        return both, None
     pairs = forward[:, :-1, :, None] * move * (local * backward)[:, 1:, None, :]
-    return both / both.sum(axis=2, keepdims=True), pairs / pairs.sum(axis=(2, 3), keepdims=True)
+    return both, pairs / pairs.sum(axis=(2, 3), keepdims=True)
 
 
 def fit(texts: pa.Array, languages: list[str], passes: int = 2, batch: int = 256, seed: int = 7) -> LanguageModel:
@@ -124,7 +127,7 @@ def fit(texts: pa.Array, languages: list[str], passes: int = 2, batch: int = 256
         cut = np.concatenate([[0], np.cumsum(count)[:-1]])
         scale = np.sqrt(count)[:, None]
         score = np.add.reduceat(weights[rows].sum(axis=1), cut) / scale
-        each, pairs = marginals(score[place.reshape(code.shape)], transitions)
+        each, pairs = marginals(score[place.reshape(code.shape)], transitions, with_pairs=True)
         miss = each - np.eye(len(names))[truth]
         slope = np.stack([np.bincount(place.ravel(), miss[:, :, k].ravel(), len(used)) for k in range(len(names))], axis=1) / scale / batch
         slope = np.repeat(np.repeat(slope, count, axis=0), rows.shape[1], axis=0)
@@ -180,7 +183,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_col: str =
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.names, "und"], dtype=object)
-        for batch in slices(batches, len(held), 4 << 20):
+        for batch in slices(batches, len(held), 2 << 20):
             each, limits = word_languages(model, batch.column(len(held)))
             total = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, axis=0)])
             share = (total[limits[1:]] - total[limits[:-1]]) / np.maximum(np.diff(limits), 1)[:, None]

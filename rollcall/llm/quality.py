@@ -69,15 +69,16 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 80, held_back: int = 4)
     if not len(texts) or good.min() == good.max():  # nothing to tell apart
         return QualityModel(np.zeros(1 << BITS, dtype=np.float32), 0.0, 0.0, 4.0 if not len(texts) or good.min() else -4.0)
     documents, features, values = [], [], []
-    for found, limits in ngrams(texts, split_words(texts)):
-        start, end = _spans(limits)
-        size = end - start
-        document = np.repeat(np.arange(len(texts)), size)
-        place = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-        key, count = np.unique(document << BITS | found[place], return_counts=True)
-        documents.append(key >> BITS)
-        features.append(key & ((1 << BITS) - 1))
-        values.append(count / size[documents[-1]])
+    for first in range(0, len(texts), 100):  # few at a time, as most n-grams of a text repeat
+        part = texts.slice(first, 100)
+        for found, limits in ngrams(part, split_words(part)):
+            start, end = _spans(limits)
+            size = end - start
+            place = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            key, count = np.unique(np.repeat(np.arange(len(part)), size) << BITS | found[place], return_counts=True)
+            documents.append((first + (key >> BITS)).astype(np.int32))
+            features.append((key & ((1 << BITS) - 1)).astype(np.int32))
+            values.append((count / size[key >> BITS]).astype(np.float32))
     document, feature, value = map(np.concatenate, (documents, features, values))
     train = np.arange(len(texts)) % held_back != 0
     share = np.where(good == 1, 0.5 / max(1, (good[train] == 1).sum()), 0.5 / max(1, (good[train] == 0).sum())) * train

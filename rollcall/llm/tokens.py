@@ -35,7 +35,7 @@ def loaded(definition: str) -> WordTokenizer:
 class WordTokenizer:
     """Encodes Arrow string columns with a tokenizer whose words never span white space."""
 
-    def __init__(self, definition: str, cached_words: int = 700_000):
+    def __init__(self, definition: str, cached_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
