@@ -155,9 +155,10 @@ def repeated_words(words: Words, window: int = WINDOW) -> np.ndarray:
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most_rows: int = 2500) -> QualityModel:
     """Fit on at most ``most_rows`` labelled documents, chosen by a hash of their id."""
-    rows = documents.select(id_col, text_col).join(labels.select(id_col, label_col).dropna().dropDuplicates([id_col]), id_col)
     order = F.xxhash64(F.col(id_col), F.lit("quality"))
-    sample = rows.dropna().orderBy(order, id_col).limit(most_rows).select(text_col, label_col).toArrow()
+    chosen = labels.select(id_col, label_col).dropna().dropDuplicates([id_col]).orderBy(order, id_col).limit(most_rows)
+    rows = documents.select(id_col, text_col).dropna().join(F.broadcast(chosen), id_col)  # most_rows ids at most
+    sample = rows.orderBy(order, id_col, text_col).limit(most_rows).select(text_col, label_col).toArrow()
     return fit(sample.column(0).cast(pa.string()).combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample.column(1).to_numpy())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import new_work_dir
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -116,10 +116,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float = 0.5, miss_cost: float
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 3000) -> ToxicityModel:
     """Fit on labelled documents: at most half of ``most_rows`` toxic ones and half ordinary ones, chosen by a hash of their id."""
-    rows = documents.select(id_col, text_col).join(labels.select(id_col, label_col).dropna().dropDuplicates([id_col]), id_col).dropna()
     order = F.xxhash64(F.col(id_col), F.lit("toxicity"))
-    halves = [rows.where(F.col(label_col) == label).orderBy(order, id_col).limit(most_rows // 2) for label in (1, 0)]
-    sample = halves[0].unionAll(halves[1]).orderBy(order, id_col).select(text_col, label_col).toArrow()
+    known = labels.select(id_col, label_col).dropna().dropDuplicates([id_col])
+    halves = [known.where(F.col(label_col) == label).orderBy(order, id_col).limit(most_rows // 2) for label in (1, 0)]
+    rows = documents.select(id_col, text_col).dropna().join(F.broadcast(halves[0].unionAll(halves[1])), id_col)  # most_rows ids at most
+    sample = rows.orderBy(order, id_col, text_col).limit(most_rows).select(text_col, label_col).toArrow()
     share = labels.agg(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0
     return fit(sample.column(0).cast(pa.string()).combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample.column(1).to_numpy(), share)
 
