@@ -80,7 +80,7 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 80, held_back: int = 4)
             features.append((key & ((1 << BITS) - 1)).astype(np.int32))
             values.append((count / size[key >> BITS]).astype(np.float32))
     document, feature, value = map(np.concatenate, (documents, features, values))
-    train = np.arange(len(texts)) % held_back != 0
+    train = ~hold_back(good, held_back)
     share = np.where(good == 1, 0.5 / max(1, (good[train] == 1).sum()), 0.5 / max(1, (good[train] == 0).sum())) * train
     weights, bias, first, second = np.zeros(1 << BITS), 0.0, np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     for n in range(1, rounds + 1):  # Adam on the class-balanced log loss
@@ -95,6 +95,14 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 80, held_back: int = 4)
     return QualityModel(weights.astype(np.float32), bias, slope, shift)
 
 
+def hold_back(labels: np.ndarray, every: int) -> np.ndarray:
+    """Marks every ``every``-th row of each label."""
+    held = np.zeros(len(labels), dtype=bool)
+    for label in (0, 1):
+        held[np.flatnonzero(labels == label)[::every]] = True
+    return held
+
+
 def calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve from margins to probabilities, with labels drawn in a little as Platt proposed."""
     yes, no = (label == 1).sum(), (label == 0).sum()

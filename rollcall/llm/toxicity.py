@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.quality import calibrate
+from rollcall.llm.quality import calibrate, hold_back
 from rollcall.llm.shipping import ship_package, slices
 from rollcall.llm.words import hashes, split_words
 
@@ -98,7 +98,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float = 0.5, miss_cost: float
     """
     if not len(texts) or toxic.min() == toxic.max():  # nothing to tell apart
         return ToxicityModel(b"", b"", 0.0, 4.0 if len(texts) and toxic.min() else -4.0)
-    train = np.arange(len(texts)) % held_back != 0
+    train = ~hold_back(toxic, held_back)
     codes, limits = code_words(texts.filter(pa.array(train)))
     rest, label = texts.filter(pa.array(~train)), toxic[~train]
     share = min(max(share, 1e-3), 1 - 1e-3)
