@@ -72,9 +72,10 @@ def excess(model: ToxicityModel, texts: pa.Array, window: int = WINDOW) -> np.nd
 
 
 def _characteristic(codes: np.ndarray, limits: np.ndarray, toxic: np.ndarray, least: float) -> tuple[bytes, bytes]:
-    """Codes that significantly more toxic, or ordinary, texts hold; texts with the same smallest code count once, as copies do."""
+    """Codes that significantly more toxic, or ordinary, texts hold; texts whose smallest hash of two neighbouring words is the same count once, as copies do."""
     size = np.diff(limits)
-    group = np.array([codes[a:b, 0].min() if b > a else 0 for a, b in zip(limits, limits[1:])], dtype=np.uint64)
+    pairs = (codes[:-1, 0] * np.uint64(3) + codes[1:, 0]) * np.uint64(0x9E3779B97F4A7C15) if len(codes) else codes[:, 0]
+    group = np.array([pairs[a : b - 1].min() if b > a + 1 else 0 for a, b in zip(limits, limits[1:])], dtype=np.uint64)
     seen = []
     for label in (1, 0):
         use = np.repeat(toxic == label, size)
