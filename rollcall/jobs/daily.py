@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs.checks import source_snapshots
 from rollcall.jobs.warehouse import inputs, silver
 from rollcall.plans.daily import daily_run, stage_and_check
 from rollcall.plans.publish import Warehouse
-from rollcall.session import new_work_dir, shared_root
+from rollcall.session import lasting_dir, new_work_dir
 from rollcall.settings import DEFAULT, Settings
 from rollcall.sources.tables import LOOKUP_KEYS
 
@@ -44,5 +42,5 @@ def run_daily(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT
     The cursor, checkpoints and tables stay in one folder for each tables folder, so the next
     run, or a restart of a failed one, goes on from there."""
     t = inputs(spark, tables_dir)
-    root = f"{shared_root(spark)}/rollcall/daily/{sha256(tables_dir.encode()).hexdigest()[:16]}"
+    root = lasting_dir(spark, "daily", tables_dir)
     return daily_run(spark, t.accounts, _lookups(spark, tables_dir), root, settings, history=t.raw_registrations)

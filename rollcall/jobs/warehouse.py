@@ -3,7 +3,8 @@
 Each job has the signature ``job(spark, tables_dir, settings=DEFAULT)`` and
 returns a DataFrame. The folder holds ``raw_registrations`` (bronze),
 ``accounts`` (the source) and the four lookups ``country_codes``,
-``platforms``, ``age_bands`` and ``campaigns``.
+``platforms``, ``age_bands`` and ``campaigns``. A job that builds a table
+replaces it in place: ``table`` finds what its last run left.
 """
 
 from __future__ import annotations
@@ -24,14 +25,20 @@ from rollcall.plans.dimensions import (
     build_dim_date as dim_date_plan,
     build_dim_platform as dim_platform_plan,
 )
-from rollcall.session import use_utc
+from rollcall.session import lasting_dir, use_utc
 from rollcall.settings import DEFAULT, UTC, Settings
-from rollcall.sources.storage import rebuild_and_read
+from rollcall.sources.storage import VersionedTable
 from rollcall.sources.tables import Inputs
 
 # Default point in time for rebuilding silver as it stood then (audits, backfills).
 AUDIT_CUTOFF = datetime(2024, 4, 1, 0, 0, 0, tzinfo=UTC)
 
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
+    """The table ``name`` that the jobs over ``tables_dir`` keep replacing."""
+    return VersionedTable(spark, f"{lasting_dir(spark, 'tables', tables_dir)}/{name}")
+
+
 def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     use_utc(spark)
     return Inputs(spark, tables_dir)
@@ -54,9 +61,9 @@ def silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -
 def build_silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Full load of silver: one standardised row per real player from all bronze rows.
 
-    Written partitioned by registration_date to a fresh folder and read back.
+    Written partitioned by registration_date in place of the last load, and read back.
     """
-    return rebuild_and_read(silver(spark, tables_dir, settings), "silver", ["registration_date"])
+    return table(spark, tables_dir, "silver").replace(silver(spark, tables_dir, settings), ["registration_date"])
 
 
 def silver_as_of(
@@ -69,42 +76,42 @@ def silver_as_of(
 
 def build_dim_country(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Country dimension keyed by the MD5 of the country code; rebuilt each run."""
-    return rebuild_and_read(dim_country_plan(inputs(spark, tables_dir).country_codes), "dim_country")
+    return table(spark, tables_dir, "dim_country").replace(dim_country_plan(inputs(spark, tables_dir).country_codes))
 
 
 def build_dim_platform(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Platform dimension keyed by the MD5 of the platform code; rebuilt each run."""
-    return rebuild_and_read(dim_platform_plan(inputs(spark, tables_dir).platforms), "dim_platform")
+    return table(spark, tables_dir, "dim_platform").replace(dim_platform_plan(inputs(spark, tables_dir).platforms))
 
 
 def build_dim_age_band(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Age band dimension keyed by the MD5 of the band label; rebuilt each run."""
-    return rebuild_and_read(dim_age_band_plan(inputs(spark, tables_dir).age_bands), "dim_age_band")
+    return table(spark, tables_dir, "dim_age_band").replace(dim_age_band_plan(inputs(spark, tables_dir).age_bands))
 
 
 def build_dim_channel(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Channel dimension: listed campaigns plus organic and unknown members; rebuilt each run."""
-    return rebuild_and_read(dim_channel_plan(inputs(spark, tables_dir).campaigns), "dim_channel")
+    return table(spark, tables_dir, "dim_channel").replace(dim_channel_plan(inputs(spark, tables_dir).campaigns))
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Calendar dimension from the calendar start to a year after the run date."""
     use_utc(spark)
-    return rebuild_and_read(dim_date_plan(spark, settings), "dim_date")
+    return table(spark, tables_dir, "dim_date").replace(dim_date_plan(spark, settings))
 
 
 def build_fact_registrations(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Registration fact: one row per silver player, hashed keys only; rebuilt each run."""
-    return rebuild_and_read(gold(spark, tables_dir, settings).fact, "fact_registrations")
+    return table(spark, tables_dir, "fact_registrations").replace(gold(spark, tables_dir, settings).fact)
 
 
 def daily_registrations_suppressed(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Dashboard table: daily registrations by region, country, platform, age band and
-    channel, with counts under the minimum cell size hidden."""
+    channel, with counts under the minimum cell size hidden; rebuilt each run."""
     g = gold(spark, tables_dir, settings)
-    return marts.daily_aggregate(g, settings.min_cell_size)
+    return table(spark, tables_dir, "daily_registrations").replace(marts.daily_aggregate(g, settings.min_cell_size))
 
 
 def run_status_row(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -118,7 +125,7 @@ def quarantine_registrations(
     """Recent bronze rows with no player id or sign-up time, with the reason; rebuilt each run."""
     t = inputs(spark, tables_dir)
     since = settings.midnight_days_before(settings.quarantine_retention_days)
-    return rebuild_and_read(quarantine_rows(t.raw_registrations, QUARANTINE_RULES, since), "quarantine")
+    return table(spark, tables_dir, "quarantine").replace(quarantine_rows(t.raw_registrations, QUARANTINE_RULES, since))
 
 
 def latest_ingested_copy(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

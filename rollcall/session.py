@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/rollcall/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder under the shared root that every run of a job over ``tables_dir`` uses."""
+    return f"{shared_root(spark)}/rollcall/{purpose}/{sha256(tables_dir.encode()).hexdigest()[:16]}"
+
+
 class StateLog:
     """A small value that readers always find whole, kept as numbered text entries in a folder.
 

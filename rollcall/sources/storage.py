@@ -11,10 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rollcall.session import StateLog, literal_rows, new_work_dir
+from rollcall.session import StateLog, literal_rows
 
 _POINTER = "_current"
 
@@ -47,14 +49,6 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def rebuild_and_read(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rebuild table ``name`` in a fresh folder under the shared root and return it."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    write_table(df, path, partition_by)
-    return read_back(spark, path, df)
-
-
 class VersionedTable:
     """A table whose readers see one complete version at a time.
 
@@ -106,8 +100,8 @@ class PartitionedTable:
     """A table partitioned by one column, versioned per partition.
 
     Files live under ``<root>/data/<col>=<value>/_v=<run id>/``. A version is a
-    manifest, one row per live partition naming the run whose files hold it,
-    kept under ``<root>/_manifests/<run id>``; the pointer ``<root>/_current``
+    manifest, one row per live partition naming the run whose files hold it
+    and the newest ``newest_col`` among its rows, kept under ``<root>/_manifests/<run id>``; the pointer ``<root>/_current``
     names the readable manifest. A run writes new files only for the
     partitions it changes and then publishes a manifest that swaps those
     partitions in, so untouched partitions are never rewritten, a partition
@@ -115,12 +109,13 @@ class PartitionedTable:
     old or the new version, never a mix.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema):
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema: T.StructType, newest_col: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
         self.schema = schema
-        self._manifest: list[tuple[str, str]] | None = None  # this writer's last published manifest
+        self.newest_col = newest_col
+        self._manifest: list[tuple[str, str, int | None]] | None = None  # this writer's last published manifest
         self._frames: dict[tuple[str, ...], DataFrame] = {}  # reads of the current version, listed once
 
     @property
@@ -130,8 +125,8 @@ class PartitionedTable:
     def _pointer(self) -> VersionedTable:
         return VersionedTable(self.spark, self.root)
 
-    def manifest(self) -> list[tuple[str, str]]:
-        """(partition value, run id) pairs of the readable version; one per live partition.
+    def manifest(self) -> list[tuple[str, str, int | None]]:
+        """Partition value, run id and newest time (microseconds) of each live partition.
 
         The list is read once and then kept, since this object is the table's
         only writer and updates it on every publish.
@@ -140,41 +135,42 @@ class PartitionedTable:
             path = self._pointer().current_path()
             if path is None:
                 return []
-            rows = self.spark.read.parquet(path).select("part", "run").collect()
-            self._manifest = sorted((r["part"], r["run"]) for r in rows)
+            rows = self.spark.read.parquet(path).select("part", "run", "newest").collect()
+            self._manifest = sorted(map(tuple, rows), key=lambda entry: entry[0])
         return list(self._manifest)
 
+    def newest(self) -> int | None:
+        """The newest ``newest_col`` of the readable version in microseconds, from its manifest."""
+        return max((time for _, _, time in self.manifest() if time is not None), default=None)
+
     def _leaf(self, part: str, run: str) -> str:
         return f"{self.data_root}/{self.partition_col}={part}/_v={run}"
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The readable version, optionally only some partitions (by their text value)."""
         wanted = None if parts is None else set(parts)
-        paths = tuple(self._leaf(p, r) for p, r in self.manifest() if wanted is None or p in wanted)
+        paths = tuple(self._leaf(p, r) for p, r, _ in self.manifest() if wanted is None or p in wanted)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         if paths not in self._frames:
-            from pyspark.sql import types as T
-
-            with_run = T.StructType(list(self.schema.fields) + [T.StructField("_v", T.StringType())])
-            df = self.spark.read.schema(with_run).option("basePath", self.data_root).parquet(*paths)
-            self._frames[paths] = df.select(*[f.name for f in self.schema.fields])
+            self._frames[paths] = self._files(*paths).select(*self.schema.fieldNames())
         return self._frames[paths]
 
-    def _written_parts(self, run: str) -> list[str]:
-        pattern = f"{self.data_root}/{self.partition_col}=*/_v={run}"
+    def _files(self, *paths: str) -> DataFrame:
+        with_run = T.StructType([*self.schema.fields, T.StructField("_v", T.StringType())])
+        return self.spark.read.schema(with_run).option("basePath", self.data_root).parquet(*paths)
+
+    def _written(self, run: str) -> list[tuple[str, str, int | None]]:
+        """Manifest entries of the partitions that a run wrote."""
         try:
-            files = self.spark.read.option("basePath", self.data_root).parquet(pattern).inputFiles()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
+            files = self._files(self._leaf("*", run))
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # the run had no rows
                 return []
             raise
-        marker = f"/{self.partition_col}="
-        parts = set()
-        for f in files:
-            tail = f.split(marker, 1)[1]
-            parts.add(tail.split("/", 1)[0])
-        return sorted(parts)
+        part = F.coalesce(F.col(self.partition_col).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        newest = F.unix_micros(self.newest_col) if self.newest_col else F.lit(None).cast("long")
+        return [(r["part"], run, r["newest"]) for r in files.groupBy(part.alias("part")).agg(F.max(newest).alias("newest")).collect()]
 
     def replace_partitions(self, content: DataFrame, touched: Sequence[str]) -> str:
         """Publish a version whose ``touched`` partitions hold exactly ``content``.
@@ -192,15 +188,14 @@ class PartitionedTable:
             .partitionBy(self.partition_col, "_v")
             .parquet(self.data_root)
         )
-        written = self._written_parts(run)
-        touched_set = set(touched) | set(written)
-        kept = [(p, r) for p, r in self.manifest() if p not in touched_set]
-        entries = kept + [(p, run) for p in written]
+        written = self._written(run)
+        touched_set = {*touched, *(part for part, _, _ in written)}
+        entries = [entry for entry in self.manifest() if entry[0] not in touched_set] + written
         manifest_path = f"{self.root}/_manifests/{run}"
-        literal_rows(self.spark, entries, "part string, run string").coalesce(1).write.mode(
+        literal_rows(self.spark, entries, "part string, run string, newest bigint").coalesce(1).write.mode(
             "overwrite"
         ).parquet(manifest_path)
         self._pointer().publish(manifest_path)
-        self._manifest = sorted(entries)
+        self._manifest = sorted(entries, key=lambda entry: entry[0])
         self._frames = {}
         return run

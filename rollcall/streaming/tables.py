@@ -1,9 +1,8 @@
 """Tables maintained from bronze read as a stream.
 
 * ``quarantine_feed``: an append-only sink of rejected rows.
-* ``StreamingSilver``: silver upserted micro-batch by micro-batch.
-* ``registration_counts``: real players per sign-up day and platform, kept by
-  a stateful operator that remembers each player's kept copy.
+* ``StreamingSilver``: silver over the players' earliest copies.
+* ``registration_counts``: real players per sign-up day and platform.
 
 All three run with the ``availableNow`` trigger and a checkpoint, so a run
 processes what has arrived and stops, and a restart resumes without loss or
@@ -12,39 +11,18 @@ repeats.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall.functions.text import alias_map
-from rollcall.operators.clean import quarantine_rows
-from rollcall.plans.incremental import merge_upsert
-from rollcall.plans.silver import QUARANTINE_RULES, SILVER_COLUMNS, SILVER_SCHEMA, kept_copies, standardize
-from rollcall.sources.storage import PartitionedTable, VersionedTable
-
-# The stateful function below runs in Python workers. Shipping this module's
-# functions by value means workers need pandas and PySpark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rollcall.operators.clean import exclude_flagged, quarantine_rows
+from rollcall.plans.silver import BRONZE_COLUMNS, QUARANTINE_RULES, build_silver, kept_copies
+from rollcall.sources.storage import VersionedTable
+from rollcall.sources.tables import BRONZE_SCHEMA
 
 FEED_COLUMNS = ["quarantine_reason", "player_id", "created_at", "_ingested_at", "_source_file"]
-# Raw columns that order copies sharing (created_at, _ingested_at, _source_file),
-# as the batch dedup orders them.
-TIE_BREAK = [
-    "platform",
-    "country_code",
-    "country_source",
-    "birth_year",
-    "campaign_id",
-    "app_version",
-    "is_internal",
-    "consent_analytics",
-]
 
 
 def bronze_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -73,159 +51,63 @@ def quarantine_feed(stream: DataFrame, sink: str, checkpoint: str) -> None:
     )
 
 
-# Kept copies of every player (internal ones act as tombstones), partitioned
-# by a hash bucket of the player id.
-KEPT_SCHEMA = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("_bucket", T.IntegerType())])
-KEPT_BUCKETS = 256
-
-
-def player_bucket(col: str = "player_id", buckets: int = KEPT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+class KeptCopies:
+    """Players' earliest copies, gathered from the bronze stream.
 
-
-class StreamingSilver:
-    """Silver kept current from the bronze stream, one upsert per micro-batch.
-
-    The table behind it holds every player's kept copy, internal players
-    included, so that a later copy of an internal player cannot bring it
-    back. It is partitioned by a hash bucket of the player id, so a
-    micro-batch reads and rewrites only the buckets its players fall in. A
-    stored row is replaced only by a copy that orders strictly earlier, which
-    makes replaying a micro-batch a no-op. Readers see the rows whose kept
-    copy is not internal.
+    Each micro-batch is reduced to one copy for each of its players and
+    appended; no earlier file is read or rewritten. The earliest of a player's
+    stored copies is the earliest of all that arrived, so late and repeated
+    copies, and micro-batches run again after a failure, need no care here.
+    Internal players are kept too: a later copy must not bring them back.
     """
 
-    def __init__(self, spark: SparkSession, root: str, countries: DataFrame, buckets: int = KEPT_BUCKETS):
+    SCHEMA = T.StructType([BRONZE_SCHEMA[c] for c in BRONZE_COLUMNS])
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = PartitionedTable(spark, f"{root}/kept", "_bucket", KEPT_SCHEMA)
-        self.countries = countries
-        self.buckets = buckets
-
-    def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        candidates = standardize(kept_copies(batch), self.countries, None).withColumn(
-            "_bucket", player_bucket("player_id", self.buckets)
-        )
-        buckets = [str(r[0]) for r in candidates.select("_bucket").distinct().collect()]
-        stored = self.table.read(parts=buckets).select(
-            "player_id",
-            F.struct("registered_at", "_bronze_ingested_at", "_source_file").alias("_stored"),
-        )
-        order = F.struct("registered_at", "_bronze_ingested_at", "_source_file")
-        winners = (
-            candidates.join(stored, "player_id", "left")
-            .where(F.col("_stored").isNull() | (order < F.col("_stored")))
-            .select(*[f.name for f in KEPT_SCHEMA.fields])
-        )
-        merge_upsert(self.table, winners, "player_id", partition_follows_key=True)
+        self.path = path
+
+    def add(self, batch: DataFrame, epoch_id: int) -> None:
+        kept_copies(batch).write.mode("append").parquet(self.path)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        _run(stream.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint))
+        _run(stream.writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("is_internal")).select(*SILVER_COLUMNS)
-
-
-COUNT_STATE = T.StructType(
-    [
-        T.StructField("created", T.LongType()),
-        T.StructField("ingested", T.LongType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("registration_date", T.DateType()),
-        T.StructField("platform_code", T.StringType()),
-        T.StructField("counted", T.BooleanType()),
-    ]
-)
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("registration_date", T.DateType()),
-        T.StructField("platform_code", T.StringType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-
-
-def _sort_key(row) -> tuple:
-    """Ascending order with NULLs first, as the batch dedup orders copies."""
-    key = []
-    for v in row:
-        missing = v is None or (not isinstance(v, (str, bytes)) and bool(pd.isna(v)))
-        key.append((0,) if missing else (1, v))
-    return tuple(key)
+        """The stored copies, one or more for each player."""
+        try:
+            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing has arrived yet
+                return self.spark.createDataFrame([], self.SCHEMA)
+            raise
 
 
-ORDER = ["created", "ingested", "source_file", *TIE_BREAK]
+class StreamingSilver:
+    """Silver of all bronze rows that the stream has brought so far."""
 
+    def __init__(self, spark: SparkSession, root: str, countries: DataFrame):
+        self.copies = KeptCopies(spark, f"{root}/kept")
+        self.countries = countries
 
-def _kept_copy_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per player: keep the earliest copy seen so far; emit -1/+1 when the kept copy moves.
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        self.copies.run(stream, checkpoint)
 
-    Each Arrow batch is reduced to its earliest row with a vectorised sort, so
-    a player with very many copies is streamed through in bounded memory.
-    """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        first = pdf.sort_values(ORDER, na_position="first", kind="mergesort").iloc[0]
-        rank = _sort_key(tuple(first[c] for c in ORDER))
-        if best is None or rank < best[0]:
-            best = (rank, first)
-    if best is None:
-        return
-    row = best[1]
-    new = (int(row.created), int(row.ingested), row.source_file)
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1], old[2]) <= new:
-        return
-    out = []
-    if old is not None and old[5]:
-        out.append((old[3], old[4], -1))
-    if row.counted:
-        out.append((row.registration_date, row.platform_code, 1))
-    state.update((new[0], new[1], new[2], row.registration_date, row.platform_code, bool(row.counted)))
-    if out:
-        yield pd.DataFrame(out, columns=["registration_date", "platform_code", "delta"])
-
-
-def registration_deltas(stream: DataFrame) -> DataFrame:
-    """+1/-1 changes to (sign-up day, platform) counts as players' kept copies arrive or move."""
-    valid = stream.where(F.col("player_id").isNotNull() & F.col("created_at").isNotNull())
-    prepared = valid.select(
-        "player_id",
-        F.unix_micros("created_at").alias("created"),
-        F.unix_micros("_ingested_at").alias("ingested"),
-        F.col("_source_file").alias("source_file"),
-        *TIE_BREAK,
-        F.to_date("created_at").alias("registration_date"),
-        alias_map("platform").alias("platform_code"),
-        (~F.coalesce(F.col("is_internal"), F.lit(False))).alias("counted"),
-    )
-    return prepared.groupBy("player_id").applyInPandasWithState(
-        _kept_copy_deltas,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=COUNT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def read(self) -> DataFrame:
+        return build_silver(self.copies.read(), self.countries, None)
 
 
 def registration_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Maintain real players per (sign-up day, platform) in ``sink``.
+    """Maintain real players per (sign-up day, platform) in the versioned table ``sink``.
 
-    The stateful step keeps one small row per player; the running sums are
-    a streaming aggregation in complete mode, and each micro-batch replaces
-    the sink with the current table (so a replayed batch writes the same rows).
+    Each run adds what has arrived to the kept copies and then publishes the
+    counts once, so a run that failed in between is made good by the next.
     """
-    totals = registration_deltas(stream).groupBy("registration_date", "platform_code").agg(
-        F.sum("delta").alias("players")
+    spark = stream.sparkSession
+    copies = KeptCopies(spark, f"{sink}/kept")
+    copies.run(stream, checkpoint)
+    players = exclude_flagged(kept_copies(copies.read()), "is_internal")
+    counts = players.groupBy(F.to_date("created_at").alias("registration_date"), alias_map("platform").alias("platform_code")).agg(
+        F.count(F.lit(1)).alias("players")
     )
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        VersionedTable(batch.sparkSession, sink).replace(batch.where(F.col("players") > 0))
-
-    _run(
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
-
+    VersionedTable(spark, sink).replace(counts)

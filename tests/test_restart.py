@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from rollcall.jobs import ingest
+from rollcall.jobs import ingest, warehouse
 from rollcall.plans import daily, marts
 from rollcall.session import StateLog
 from rollcall.settings import UTC, Settings
@@ -112,3 +112,12 @@ def test_small_warehouse_worked_out_by_hand(spark, small_dir):
     assert gold.fact.count() == 13
     cells = {(str(r["registration_date"]), r["registration_count"], r["is_suppressed"]) for r in marts.daily_aggregate(gold, 10).collect()}
     assert cells == {("2024-03-02", 12, False), ("2024-03-03", None, True)}
+
+
+def test_a_table_is_replaced_in_place(spark, small_dir):
+    """The second run's rows, and only they, are what readers find."""
+    for salt in ("one", "two"):
+        fact = warehouse.build_fact_registrations(spark, small_dir, Settings(salt=salt))
+    found = warehouse.table(spark, small_dir, "fact_registrations").read()
+    assert found.count() == fact.count() > 0
+    assert found.exceptAll(fact.select(*found.columns)).isEmpty()

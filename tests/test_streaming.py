@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -103,3 +104,16 @@ def test_counts_resume_after_a_stop_with_new_files(spark, small_dir, scratch_dir
         F.count(F.lit(1)).alias("players")
     )
     assert normalized(VersionedTable(spark, sink).read().collect()) == normalized(want.collect())
+
+
+def test_a_later_batch_leaves_stored_files_untouched(spark, small_dir, scratch_dir):
+    landing, root, ck = (os.path.join(scratch_dir, name) for name in ("landing", "silver", "ck"))
+    silver = st.StreamingSilver(spark, root, read_table(spark, small_dir, "country_codes"))
+    stored = lambda: {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    _files(spark, landing, only={0, 1})
+    silver.run(st.bronze_stream(spark, landing, BRONZE_SCHEMA), ck)
+    before = stored()
+    _files(spark, landing, only={2})
+    silver.run(st.bronze_stream(spark, landing, BRONZE_SCHEMA), ck)
+    assert before and before.items() < stored().items()
+    assert {r["player_id"]: r["platform_code"] for r in silver.read().collect()}.keys() == {"b", "c"}
