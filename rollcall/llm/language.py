@@ -70,12 +70,13 @@ def word_scores(weights: np.ndarray, words: pa.Array) -> np.ndarray:
     return score / np.sqrt(np.diff(limits))[:, None]
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray, with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+def marginals(scores: np.ndarray, transitions: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains side by side.
 
-    ``scores`` is chain by place by language, zero beyond a chain's end. Returns
-    the probability of each language at each place and, on demand, that of each
-    pair of languages at each place and the next.
+    ``scores`` is chain by place by language; chain ``i`` ends after ``sizes[i]``
+    places, and what lies beyond has no influence. Returns the probability of
+    each language at each place, and how often each language is expected to
+    follow each other one in all chains.
     """
     chains, length, languages = scores.shape
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
@@ -87,48 +88,50 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, with_pairs: bool = Fa
         forward[:, t] = step / step.sum(axis=1, keepdims=True)
     for t in range(length - 2, -1, -1):
         step = (backward[:, t + 1] * local[:, t + 1]) @ move.T
-        backward[:, t] = step / step.sum(axis=1, keepdims=True)
+        backward[:, t] = np.where((t + 1 < sizes)[:, None], step / step.sum(axis=1, keepdims=True), 1)
     both = forward * backward
     both /= both.sum(axis=2, keepdims=True)
-    if not with_pairs:
-        return both, None
-    pairs = forward[:, :-1, :, None] * move * (local * backward)[:, 1:, None, :]
-    return both, pairs / pairs.sum(axis=(2, 3), keepdims=True)
+    inside = np.arange(1, length) < sizes[:, None]
+    left, right = forward[:, :-1][inside], (local * backward)[:, 1:][inside]
+    return both, move * ((left / (left @ move * right).sum(axis=1, keepdims=True)).T @ right)
 
 
-def fit(texts: pa.Array, languages: list[str], passes: int = 2, batch: int = 256, seed: int = 7) -> LanguageModel:
-    """Train on texts of known language.
+def fit(texts: pa.Array, languages: list[str], passes: int = 2, batch: int = 256, seed: int = 7, least_steps: int = 40) -> LanguageModel:
+    """Train on texts of known language, in ``least_steps`` batches or more.
 
-    Half of each chain comes from another place, often in another language, so
+    Each text is cut into runs of half a chain, the last as short as it comes. A
+    chain joins two runs from different places, often in different languages, so
     that transitions are learned from text that switches.
     """
-    names = tuple(sorted(set(languages)))
+    words = split_words(texts)
+    names = tuple(sorted({x for x, size in zip(languages, np.diff(words.limits)) if size}))
     size = 1 + (2 << BITS)
     if len(names) < 2:
         return LanguageModel(names or ("und",), np.zeros((size, 1), dtype=np.float32), np.zeros((1, 1)))
-    label = np.array([names.index(x) for x in languages])
-    words = split_words(texts)
     features, limits = word_features(words.vocabulary)
     half = CHAIN // 2
-    starts = [np.arange(a, b - half + 1, half) for a, b in zip(words.limits[:-1], words.limits[1:])]
-    owner = np.repeat(label, [len(s) for s in starts])
-    starts = np.concatenate(starts)
+    runs = [(a, min(half, end - a), names.index(x)) for x, start, end in zip(languages, words.limits[:-1].tolist(), words.limits[1:].tolist()) for a in range(start, end, half)]
+    starts, lengths, owner = np.array(runs).T
     random = np.random.default_rng(seed)
     weights, transitions = np.zeros((size, len(names))), np.zeros((len(names),) * 2)
     seen, moved = np.full(weights.shape, 1e-2), np.full(transitions.shape, 1.0)
     share = 1 / np.maximum(1, np.bincount(owner, minlength=len(names)))[owner]
-    for _ in range(passes * max(1, len(starts) // (2 * batch))):
+    for _ in range(max(least_steps, passes * (len(starts) // (2 * batch)))):
         pick = random.choice(len(starts), size=(batch, 2), p=share / share.sum())
-        code = words.codes[(starts[pick][:, :, None] + np.arange(half)).reshape(batch, CHAIN)]
-        truth = np.repeat(owner[pick], half, axis=1)
+        first, sizes = lengths[pick[:, :1]], lengths[pick].sum(axis=1)
+        at = np.arange(CHAIN)
+        inside, second = at < sizes[:, None], (at >= first).astype(np.int64)  # the second run follows the first at once
+        run = np.take_along_axis(pick, second, axis=1)
+        code = words.codes[np.where(inside, starts[run] + at - second * first, starts[run])]
+        truth = owner[run]
         used, place = np.unique(code, return_inverse=True)
         count = np.diff(limits)[used]
         rows = features[np.repeat(limits[used] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         cut = np.concatenate([[0], np.cumsum(count)[:-1]])
         scale = np.sqrt(count)[:, None]
         score = np.add.reduceat(weights[rows].sum(axis=1), cut) / scale
-        each, pairs = marginals(score[place.reshape(code.shape)], transitions, with_pairs=True)
-        miss = each - np.eye(len(names))[truth]
+        each, pairs = marginals(score[place.reshape(code.shape)], transitions, sizes)
+        miss = (each - np.eye(len(names))[truth]) * inside[:, :, None]
         slope = np.stack([np.bincount(place.ravel(), miss[:, :, k].ravel(), len(used)) for k in range(len(names))], axis=1) / scale / batch
         slope = np.repeat(np.repeat(slope, count, axis=0), rows.shape[1], axis=0)
         touched, back = np.unique(rows.ravel(), return_inverse=True)
@@ -136,8 +139,8 @@ def fit(texts: pa.Array, languages: list[str], passes: int = 2, batch: int = 256
         seen[touched] += change**2  # AdaGrad
         weights[touched] -= 0.3 * change / np.sqrt(seen[touched])
         weights[0] = 0
-        actual = np.bincount((truth[:, :-1] * len(names) + truth[:, 1:]).ravel(), minlength=len(names) ** 2).reshape(transitions.shape)
-        change = (pairs.sum(axis=(0, 1)) - actual) / batch + 1e-3 * transitions
+        actual = np.bincount((truth[:, :-1] * len(names) + truth[:, 1:])[inside[:, 1:]], minlength=len(names) ** 2).reshape(transitions.shape)
+        change = (pairs - actual) / batch + 1e-3 * transitions
         moved += change**2
         transitions -= 0.5 * change / np.sqrt(moved)
     return LanguageModel(names, weights.astype(np.float32), transitions)
@@ -157,14 +160,29 @@ def word_languages(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, n
     table[place] = score
     if not len(table):
         return table, limits
-    each, _ = marginals(table.reshape(-1, CHAIN, len(model.names)), model.transitions)
+    sizes = np.minimum(CHAIN, np.repeat(size + first[:-1] * CHAIN, chains) - np.arange(first[-1]) * CHAIN)
+    each, _ = marginals(table.reshape(-1, CHAIN, len(model.names)), model.transitions, sizes)
     return each.reshape(table.shape)[place], limits
 
 
 def train_language_model(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_rows: int = 1200) -> LanguageModel:
-    """Fit on at most ``most_rows`` documents of known language, chosen by a hash of their id."""
-    order = F.xxhash64(F.col(id_col), F.lit("language"))
-    sample = documents.select(id_col, text_col, lang_col).dropna().orderBy(order, id_col).limit(most_rows).select(text_col, lang_col).toArrow()
+    """Fit on at most ``most_rows`` documents of known language.
+
+    Each language gets an equal share of them, or all its documents where it has
+    fewer; a hash of id and text chooses. Every language is in the sample, unless
+    there are more than ``most_rows``: then the most frequent ones are.
+    """
+    known = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\pL")).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col, F.lit("language")).alias("order"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("order").alias("first")).orderBy(F.desc("n"), "lang").limit(most_rows).collect()
+    left, shares = most_rows, []
+    for i, row in enumerate(reversed(counts)):  # what small languages leave over goes to larger ones
+        share = min(row["n"], left // (len(counts) - i))
+        left -= share
+        shares.append((row["lang"], row["first"], 0.0 if share == row["n"] else row["n"] / share))
+    spread = documents.sparkSession.createDataFrame(shares, "lang string, first long, spread double")
+    # The hash as a number from 0 to 1, stretched the more, the fewer of a language's documents are wanted; one of each comes first.
+    rank = F.when(F.col("order") == F.col("first"), 0.0).otherwise((F.col("order") / 2.0**64 + 0.5) * F.col("spread"))
+    sample = known.join(F.broadcast(spread), "lang").orderBy(rank, "order").limit(most_rows).select("text", "lang").toArrow()  # most_rows languages at most
     return fit(sample.column(0).cast(pa.string()).combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample.column(1).to_pylist())
 
 

@@ -122,6 +122,30 @@ def test_held_out_accuracy(spark, mid_dir):
     assert tongue.where("lang_pred = lang").count() >= 0.97 * tongue.count()
 
 
+def test_short_texts_and_rare_languages_are_learned(spark):
+    # Made-up posts of a few words; one language is rare and has no longer text.
+    said = {"en": "the cat and the dog were with them", "de": "der Hund und die Katze sind nicht da", "fi": "kissa ja koira ovat täällä"}
+    rows = [(i, " ".join(np.random.default_rng(i).permutation(said[lang].split())), lang) for i, lang in enumerate(["en", "de"] * 300 + ["fi"] * 2)]
+    posts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(posts, language.train_language_model(posts, most_rows=30), carry=("lang",))
+    assert found.where("lang_pred = lang").count() == len(rows)
+
+
+def test_language_chains_equal_brute_force():
+    random = np.random.default_rng(2)
+    scores, moves, sizes = random.normal(size=(3, 4, 2)), random.normal(size=(2, 2)), np.array([1, 3, 4])
+    each, pairs = language.marginals(scores, moves, sizes)
+    want = np.zeros((2, 2))
+    for chain, size in enumerate(sizes):
+        paths = np.array(np.meshgrid(*[[0, 1]] * size)).reshape(size, -1).T
+        weight = np.exp([sum(scores[chain, t, x] for t, x in enumerate(p)) + sum(moves[a, b] for a, b in zip(p, p[1:])) for p in paths])
+        weight /= weight.sum()
+        assert np.allclose(each[chain, :size, 1], weight @ paths)
+        for p, w in zip(paths, weight):
+            np.add.at(want, (p[:-1], p[1:]), w)
+    assert np.allclose(pairs, want)
+
+
 def test_toxic_words_and_stems_are_learned():
     # Invented words stand for insults: one whole word, and one stem with changing ends.
     random = np.random.default_rng(3)
