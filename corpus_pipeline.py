@@ -20,9 +20,9 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter go."""
+    """Keep documents in any language, also where no document says its own; texts without a letter go."""
     found = language.identify_language(_with_row(docs), language.train_language_model(docs), carry=("row",))
-    return found.where("lang_pred != 'und'").select("row.*")
+    return found.where("lang_pred is distinct from 'und'").select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

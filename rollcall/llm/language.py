@@ -32,9 +32,12 @@ _MARKS = "0123456789.,;:!?\"'()[]{}<>|#*$%&@/\\=+~_-"
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` of each hashed feature and ``transitions`` from row to column, for the languages in ``names``."""
+    """``weights`` of each hashed feature and ``transitions`` from row to column, for the languages in ``names``.
 
-    names: tuple[str, ...]
+    Without any known language, the only name is None.
+    """
+
+    names: tuple[str | None, ...]
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -107,7 +110,7 @@ def fit(texts: pa.Array, languages: list[str], passes: int = 2, batch: int = 256
     names = tuple(sorted({x for x, size in zip(languages, np.diff(words.limits)) if size}))
     size = 1 + (2 << BITS)
     if len(names) < 2:
-        return LanguageModel(names or ("und",), np.zeros((size, 1), dtype=np.float32), np.zeros((1, 1)))
+        return LanguageModel(names or (None,), np.zeros((size, 1), dtype=np.float32), np.zeros((1, 1)))
     features, limits = word_features(words.vocabulary)
     half = CHAIN // 2
     runs = [(a, min(half, end - a), names.index(x)) for x, start, end in zip(languages, words.limits[:-1].tolist(), words.limits[1:].tolist()) for a in range(start, end, half)]
@@ -172,7 +175,7 @@ def train_language_model(documents: DataFrame, id_col: str = "doc_id", text_col:
     fewer; a hash of id and text chooses. Every language is in the sample, unless
     there are more than ``most_rows``: then the most frequent ones are.
     """
-    known = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\pL")).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col, F.lit("language")).alias("order"))
+    known = documents.where((F.col(lang_col) != "und") & F.col(text_col).rlike(r"\pL")).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col, F.lit("language")).alias("order"))
     counts = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("order").alias("first")).orderBy(F.desc("n"), "lang").limit(most_rows).collect()
     left, shares = most_rows, []
     for i, row in enumerate(reversed(counts)):  # what small languages leave over goes to larger ones
@@ -191,8 +194,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_col: str =
 
     Returns the id and the columns named in ``carry``, ``lang_pred`` and
     ``score``, the mean probability of that language over the words. A text that
-    is null or has no letter is ``und`` with score 0. Repeated rows are judged
-    alike; an empty table gives no rows.
+    is null or has no letter is ``und`` with score 0. If the model knows no
+    language, other texts have a null language, also with score 0. Repeated rows
+    are judged alike; an empty table gives no rows.
     """
     ship_package(documents.sparkSession)
     held = [id_col, *carry]
@@ -206,7 +210,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_col: str =
             total = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, axis=0)])
             share = (total[limits[1:]] - total[limits[:-1]]) / np.maximum(np.diff(limits), 1)[:, None]
             best = np.where(np.diff(limits) > 0, share.argmax(axis=1), len(model.names))
-            score = np.where(np.diff(limits) > 0, share.max(axis=1), 0).clip(0, 1)
+            score = np.where((np.diff(limits) > 0) & (model.names[0] is not None), share.max(axis=1), 0).clip(0, 1)
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(held)], pa.array(names[best], pa.string()), pa.array(score)], names=out.fieldNames())
 
     columns = [F.col(c).alias(f"held_{i}") for i, c in enumerate(held)]

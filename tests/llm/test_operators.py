@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollcall.llm import chat, decontamination, html_text, jobs, language, packing, quality, sharding, simhash, token_files, tokens, toxicity
 
 ODD = [None, "", " \t\n", "word", "Two, words.", "É é " * 30, "the same line\n" * 9, "12 345 !?", "a\x00b", "x " * 30_000]
@@ -131,6 +132,13 @@ def test_short_texts_and_rare_languages_are_learned(spark):
     assert found.where("lang_pred = lang").count() == len(rows)
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_known_language_are_kept(spark, odd, label):
+    kept = corpus_pipeline.known_language(spark, odd.withColumn("lang", F.lit(label).cast("string")), "").collect()
+    with_letter = [text for text in ODD if re.search("[a-zé]", text or "")]
+    assert sorted(r["text"] for r in kept) == sorted([*with_letter * 2, "no id here"])
+
+
 def test_language_chains_equal_brute_force():
     random = np.random.default_rng(2)
     scores, moves, sizes = random.normal(size=(3, 4, 2)), random.normal(size=(2, 2)), np.array([1, 3, 4])
