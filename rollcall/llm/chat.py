@@ -35,13 +35,17 @@ def expand_replies(turns: DataFrame, conversation_col: str = "conv_id", turn_col
     Turns that follow the last reply, or a conversation without one, close with
     an example that trains nothing, so no turn is lost. Turns are ordered by
     number, nulls first, then role and text; repeated rows are repeated turns.
-    Null texts and roles are empty; rows without a conversation form one
-    conversation; other columns are left out; an empty table gives no example.
+    Null texts and roles are empty; each row without a conversation's id is a
+    conversation of its own; other columns are left out; an empty table gives no
+    example. A conversation is put together in one task.
     """
     empty = F.lit("")
     role = F.regexp_replace(escape(F.coalesce(role_col, empty)), "\n", BREAK)
     turn = F.struct(F.col(turn_col).alias("turn"), role.alias("role"), escape(F.coalesce(text_col, empty)).alias("text"))
-    talks = turns.groupBy(F.col(conversation_col)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    named, alone = turns.where(F.col(conversation_col).isNotNull()), turns.where(F.col(conversation_col).isNull())
+    talks = named.groupBy(F.col(conversation_col)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    # A literal null tells the optimizer that a reader of named conversations needs only the first part, which is still dealt out by id.
+    talks = talks.unionAll(alone.select(F.lit(None).cast(turns.schema[conversation_col].dataType).alias(conversation_col), F.array(turn).alias("turns")))
     head = lambda t: F.concat(F.lit(TURN), t["role"], F.lit("\n"))
     whole = lambda t: F.concat(head(t), t["text"], F.lit(END + "\n"))
     ends = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (F.element_at("turns", i)["role"] == "assistant") | (i == F.size("turns")))
@@ -65,12 +69,14 @@ def read_examples(examples: DataFrame, conversation_col: str = "conv_id") -> Dat
 
     Returns the id, ``turns`` (role and text of each turn, each closed by a line
     break), ``n_turns``, ``replies`` (all text trained on, in order) and
-    ``formatted_chars`` (of all examples).
+    ``formatted_chars`` (of all examples). An example without an id is a
+    conversation of its own.
     """
     part = F.struct("example", F.expr("substring(text, int(loss_start) + 1, int(loss_end - loss_start))").alias("reply"))
-    talks = examples.groupBy(conversation_col).agg(
+    named, alone = examples.where(F.col(conversation_col).isNotNull()), examples.where(F.col(conversation_col).isNull())
+    talks = named.groupBy(conversation_col).agg(
         F.max_by("text", "example").alias("text"), F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
-    )
+    ).unionAll(alone.select(conversation_col, "text", F.array(part).alias("parts"), F.length("text").cast("long").alias("formatted_chars")))
     plain = F.replace(F.replace(F.replace("text", F.lit(TURN), F.lit("")), F.lit(END), F.lit("")), F.lit(BREAK), F.lit("\n"))
     return talks.select(
         conversation_col,

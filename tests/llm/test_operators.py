@@ -86,6 +86,15 @@ def test_chat_examples_restore_every_turn(spark):
         assert read[c]["n_turns"] == len(turns)
 
 
+def test_turns_without_conversation_stay_apart(spark):
+    # Made-up turns, two of them alike.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 1, "assistant", "b"), (5, 0, "user", "c"), (5, 1, "assistant", "d")]
+    examples = chat.expand_replies(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    assert sorted(r["text"].count(chat.TURN) for r in examples.collect()) == [1, 1, 1, 2]
+    read = sorted((r["conv_id"] or 0, r["turns"], r["replies"], r["n_turns"]) for r in chat.read_examples(examples).collect())
+    assert read == [(0, "assistant\nb\n", "b", 1), (0, "assistant\nb\n", "b", 1), (0, "user\na\n", "", 1), (5, "user\nc\nassistant\nd\n", "d", 2)]
+
+
 def test_base_counts_equal_brute_force():
     def count(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
