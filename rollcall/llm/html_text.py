@@ -34,6 +34,7 @@ BLOCKS = frozenset(
     "header hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
 SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video textarea select".split())
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript template".split())
 _ALONE = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDS = {"p": BLOCKS - {"p"}, "li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 _KINDS = ("article main", "nav menu", "aside", "header", "footer", "form fieldset button dialog", "p blockquote pre", "h1 h2 h3 h4 h5 h6", "li ul ol dl dt dd", "div section", "table tbody thead tr td th")
@@ -75,9 +76,14 @@ class Page(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == ["head"]:
+            if tag == "head":
+                return
+            if tag not in _IN_HEAD:  # ends a head that was never closed
+                self.silent.clear()
         if tag in SILENT:
             self.silent.append(tag)
-        elif self.silent and tag == "body":  # a head that was never closed
+        elif self.silent and tag == "body":  # so does the body, whatever else is open
             self.silent.clear()
         if self.silent:
             return
@@ -116,6 +122,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip(" \t\n\f\r"):  # text can't stand in a head either
+            self.silent.clear()
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * (self.anchor > 0)

@@ -255,6 +255,12 @@ def test_main_text_of_pages(spark, small_dir):
     assert "thanks" not in text[0] and "Imprint" not in text[0] and text[1:] == ["", ""]
 
 
+@pytest.mark.parametrize("start", ["<p>One.", "One.", "<svg><text>x</text></svg><p>One.", "</head><p>One.", "<body><p>One."])
+def test_head_ends_where_the_text_begins(start):
+    page = html_text.Page(f"<html><head>\n<meta charset=utf-8><title>T <b>t</b></title><script>var a</script>\n{start}<p>Two.")
+    assert [text for _, text in page.blocks] == ["One.", "Two."]
+
+
 def test_empty_tables(spark, odd):
     none = odd.where("false")
     assert simhash.group_near_duplicates(none).count() == 0
