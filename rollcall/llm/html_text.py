@@ -252,8 +252,8 @@ def train_page_model(pages: DataFrame, id_col: str = "page_id", html_col: str =
         inside = [node.tag in ("article", "main") for node in page.nodes]
         for i, node in enumerate(page.nodes[1:], 1):
             inside[i] |= inside[node.parent]
-        articles.append([text[:2000] for node, text in page.blocks if inside[node]][:60])
-        asides += [text[:300] for node, text in page.blocks if not inside[node]][:10]
+        articles.append([text for node, text in page.blocks if inside[node]])
+        asides += [text for node, text in page.blocks if not inside[node]]
     return fit([a for a in articles if a] or [["A title", "A paragraph of text, with a few words. And another sentence."]], asides)
 
 

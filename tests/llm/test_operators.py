@@ -255,6 +255,14 @@ def test_main_text_of_pages(spark, small_dir):
     assert "thanks" not in text[0] and "Imprint" not in text[0] and text[1:] == ["", ""]
 
 
+def test_sampled_pages_train_whole(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "fit", lambda articles, asides: (articles, asides))
+    article, around = [f"{i} " + "word " * 500 + "end" for i in range(70)], [f"{i} " + "link " * 80 + "end" for i in range(12)]
+    html = "<article>" + "".join(f"<p>{t}</p>" for t in article) + "</article>" + "".join(f"<div>{t}</div>" for t in around)
+    articles, asides = html_text.train_page_model(spark.createDataFrame([(1, html)], "page_id int, html string"))
+    assert articles == [article] and asides[-12:] == around
+
+
 @pytest.mark.parametrize("start", ["<p>One.", "One.", "<svg><text>x</text></svg><p>One.", "</head><p>One.", "<body><p>One."])
 def test_head_ends_where_the_text_begins(start):
     page = html_text.Page(f"<html><head>\n<meta charset=utf-8><title>T <b>t</b></title><script>var a</script>\n{start}<p>Two.")
