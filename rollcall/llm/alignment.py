@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from rollcall.llm.shipping import ship_package, slices, stage
 from rollcall.llm.words import buffers
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Counts that one pass over the aligned texts looks up, of 17 bytes each.
 PASS_PAIRS = 4_000_000
 # How byte-level BPE splits text before it merges bytes.
