@@ -13,6 +13,8 @@ from rollcall.operators.clean import quarantine_rows
 from rollcall.operators.quality import check_freshness, quarantine_summary, reconcile_counts
 from rollcall.plans import marts
 from rollcall.plans.checks import aggregate_grain, dimension_checks, fact_checks, seed_checks, silver_checks
+from rollcall.plans.feed import COUNTS, Feed
+from rollcall.session import lasting_dir
 from rollcall.settings import DEFAULT, Settings
 from rollcall.sources.extract import source_daily_counts as source_counts_plan
 from rollcall.sources.tables import LOOKUP_KEYS
@@ -37,14 +39,20 @@ def freshness_check(spark: SparkSession, tables_dir: str, settings: Settings = D
 
 
 def source_daily_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The source's own count of real sign-ups per day over the last complete days."""
-    t = inputs(spark, tables_dir)
-    return source_counts_plan(t.accounts, settings.as_of, settings.reconcile_days)
+    """The source's own count of real sign-ups per day over the last complete days.
+
+    The counts are landed as a dated batch and loaded into bronze, once for each
+    run time; what the batch holds is returned.
+    """
+    feed = Feed(spark, lasting_dir(spark, "source_counts", tables_dir))
+    batch = feed.land_counts(inputs(spark, tables_dir).accounts, settings)
+    feed.load(COUNTS, load_time=settings.as_of)
+    return spark.read.schema("registration_date date, registration_count bigint").parquet(batch)
 
 
 def source_snapshots(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
     """The source counts landed by this run's extract, stamped with the run time."""
-    counts = source_daily_counts(spark, tables_dir, settings)
+    counts = source_counts_plan(inputs(spark, tables_dir).accounts, settings.as_of, settings.reconcile_days)
     return counts.withColumn("_ingested_at", F.lit(settings.as_of).cast("timestamp"))
 
 

@@ -8,7 +8,7 @@ from rollcall.jobs.checks import source_snapshots
 from rollcall.jobs.warehouse import inputs, silver
 from rollcall.plans.daily import daily_run, stage_and_check
 from rollcall.plans.publish import Warehouse
-from rollcall.session import lasting_dir, new_work_dir
+from rollcall.session import lasting_dir
 from rollcall.settings import DEFAULT, Settings
 from rollcall.sources.tables import LOOKUP_KEYS
 
@@ -20,9 +20,12 @@ def _lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def gated_publish(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stage every gold table, run every check on the staged versions, and publish them
-    only if no error-level check fails. Returns one row per check."""
+    only if no error-level check fails. Returns one row per check.
+
+    The published tables stay where they are between runs, so after a failed check
+    readers still find the last ones that passed."""
     t = inputs(spark, tables_dir)
-    warehouse = Warehouse(spark, new_work_dir(spark, "gold"))
+    warehouse = Warehouse(spark, lasting_dir(spark, "gold", tables_dir))
     return stage_and_check(
         spark,
         warehouse,

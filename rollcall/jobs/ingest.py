@@ -1,7 +1,7 @@
 """Jobs that move data in: extract to landing, stream to bronze, incremental silver.
 
-Each job works in a fresh folder under the session's shared root, so runs are
-independent, and returns the table it built read back from storage.
+Extract and bronze jobs keep their watermark, checkpoints and tables in one folder
+for each tables folder, under the session's shared root.
 """
 
 from __future__ import annotations
@@ -12,33 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.jobs.warehouse import inputs, silver
+from rollcall.plans.feed import COUNTS, REGISTRATIONS, Feed
 from rollcall.plans.incremental import incremental_silver_run, silver_table
 from rollcall.plans.silver import SILVER_COLUMNS
-from rollcall.session import new_work_dir
+from rollcall.session import lasting_dir, new_work_dir
 from rollcall.settings import DEFAULT, UTC, Settings
-from rollcall.sources.extract import WatermarkStore, watermarked_extract
+from rollcall.sources.storage import PartitionedTable
 from rollcall.sources.tables import ACCOUNT_SCHEMA, table_path
-from rollcall.streaming.ingest import file_stream_ingest, read_bronze
 
 # The two runs of the incremental scenario: the first loads bronze ingested
 # before the cutoff at its own run time, the second runs at as_of.
 FIRST_RUN_CUTOFF = datetime(2024, 6, 1, 0, 0, 0, tzinfo=UTC)
 FIRST_RUN_AS_OF = datetime(2024, 6, 1, 6, 0, 0, tzinfo=UTC)
+# When the last regular extract ran that the bronze table holds.
+LAST_EXTRACT = datetime(2024, 6, 30, 5, 0, 0, tzinfo=UTC)
 
 
 def extract_registrations(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """One watermarked extract run from the source table into dated landing files.
 
-    With no stored watermark the window starts at the configured start; the
-    rows landed are returned, read back from the landing batch.
+    The watermark lasts, so the next run time goes on from this one; without one
+    the window starts at the configured start. The rows that the run landed are
+    returned, read back from the landing batch; repeating it lands nothing more.
     """
-    t = inputs(spark, tables_dir)
-    root = new_work_dir(spark, "extract")
-    store = WatermarkStore(spark, f"{root}/state/watermark")
-    result = watermarked_extract(t.accounts, f"{root}/landing", settings, store)
-    if result.registrations_path is None:
-        return t.accounts.limit(0)
-    return spark.read.schema(t.accounts.schema).parquet(result.registrations_path)
+    accounts = inputs(spark, tables_dir).accounts
+    batch = Feed(spark, lasting_dir(spark, "extract", tables_dir)).extract(accounts, settings)
+    return accounts.limit(0) if batch is None else spark.read.schema(accounts.schema).parquet(batch)
 
 
 def as_file_glob(path: str) -> str:
@@ -53,21 +52,49 @@ def as_file_glob(path: str) -> str:
 def bronze_file_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stream the source table's files into an append-only bronze table with lineage.
 
-    Runs the load twice; the second run finds no new files and adds nothing.
+    The source's own daily counts go to a table of their own, with a checkpoint
+    of their own. Both tables last: a rerun finds no new files and adds nothing.
     """
-    inputs(spark, tables_dir)
-    root = new_work_dir(spark, "bronze")
-    landing = as_file_glob(table_path(tables_dir, "accounts"))
-    bronze = f"{root}/raw_registrations"
-    for _ in range(2):
-        file_stream_ingest(spark, landing, bronze, f"{root}/_checkpoints/raw_registrations", ACCOUNT_SCHEMA)
-    out = read_bronze(spark, bronze)
-    lineage = ["_ingested_at", "_source_file"]
-    return out.select(*(c for c in out.columns if c not in lineage), *lineage)
+    accounts = inputs(spark, tables_dir).accounts
+    feed = Feed(spark, lasting_dir(spark, "bronze", tables_dir))
+    feed.land_counts(accounts, settings)
+    feed.load(REGISTRATIONS, ACCOUNT_SCHEMA, landing=as_file_glob(table_path(tables_dir, "accounts")))
+    feed.load(COUNTS)
+    return feed.bronze(REGISTRATIONS, ACCOUNT_SCHEMA)
 
 
-def silver_incremental_merge(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Silver after two runs: a full load of bronze ingested before the cutoff, then an
+def source_counts_load(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Land the source's own daily counts and append them to the bronze counts table, which reconciliation reads.
+
+    The table so far stays as it is, older counts for the same dates included.
+    Loading again, or repeating the run, adds nothing.
+    """
+    t = inputs(spark, tables_dir)
+    feed = Feed(spark, lasting_dir(spark, "source_counts", tables_dir))
+    feed.land_counts(t.accounts, settings)
+    feed.load(COUNTS, load_time=settings.as_of)
+    history = t.raw_daily_counts
+    return feed.bronze(COUNTS, history=history).select(*history.columns)
+
+
+def backfill_missed_accounts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Land and load the accounts that the regular extract missed and will never read again, such as late commits.
+
+    Returns the rows that the run landed, with the source's columns. The
+    extract's watermark stays where it is, and the next silver merge picks the
+    rows up.
+    """
+    t = inputs(spark, tables_dir)
+    feed = Feed(spark, lasting_dir(spark, "backfill", tables_dir))
+    if feed.watermark.read() is None:
+        feed.watermark.write(LAST_EXTRACT)
+    batch = feed.land_missed(t.accounts, feed.bronze(REGISTRATIONS, ACCOUNT_SCHEMA, t.raw_registrations), settings)
+    feed.load(REGISTRATIONS, ACCOUNT_SCHEMA, load_time=settings.as_of)
+    return t.accounts.limit(0) if batch is None else spark.read.schema(t.accounts.schema).parquet(batch)
+
+
+def merged_silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> PartitionedTable:
+    """A silver table after two runs: a full load of bronze ingested before the cutoff, then an
     incremental run at as_of that re-reads the three-day lookback slice and upserts it."""
     t = inputs(spark, tables_dir)
     table = silver_table(spark, new_work_dir(spark, "silver_incremental"))
@@ -75,7 +102,12 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str, settings: Set
     first = bronze.where(F.col("_ingested_at") < F.lit(FIRST_RUN_CUTOFF))
     incremental_silver_run(first, t.country_codes, table, FIRST_RUN_AS_OF, settings.lookback_days)
     incremental_silver_run(bronze, t.country_codes, table, settings.as_of, settings.lookback_days)
-    return table.read().select(*SILVER_COLUMNS)
+    return table
+
+
+def silver_incremental_merge(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Silver after a full load and an incremental run that upserts what recent bronze changed."""
+    return merged_silver(spark, tables_dir, settings).read()
 
 
 def incremental_vs_full_diff(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

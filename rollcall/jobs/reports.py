@@ -76,15 +76,9 @@ def filled_series(
 def weekly_registrations_by_region(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Registrations per calendar week and region, the week taken from the date dimension.
-
-    Sign-up days outside the calendar (before its first day) have no week and
-    are left out, as a join of the fact to its date dimension leaves them out.
-    """
-    g = gold(spark, tables_dir, settings)
-    weeks = g.dim_date.select(F.col("date_day").alias("registration_date"), "week_start")
-    cells = star_cells(g).join(weeks, "registration_date")
-    return cells.groupBy("week_start", "region").agg(_n().alias("registrations"))
+    """Registrations per calendar week, from its Monday, and region; sign-ups before the calendar's first day count too."""
+    cells = star_cells(gold(spark, tables_dir, settings))
+    return cells.groupBy(_week("registration_date").alias("week_start"), "region").agg(_n().alias("registrations"))
 
 
 def monthly_registrations_by_channel(

@@ -64,8 +64,8 @@ SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
 
 
 def kept_copies(bronze: DataFrame) -> DataFrame:
-    """Each valid player's earliest bronze copy, before standardisation."""
-    cols = [c for c in BRONZE_COLUMNS if c in bronze.columns]
+    """Each valid player's earliest bronze copy, before standardisation, with the time it was stored where the rows have one."""
+    cols = [c for c in (*BRONZE_COLUMNS, "_loaded_at") if c in bronze.columns]
     valid = valid_rows(bronze.select(*cols), REQUIRED)
     return dedup_first(valid, "player_id", DEDUP_ORDER)
 
@@ -74,8 +74,10 @@ def standardize(rows: DataFrame, countries: DataFrame, loaded_at: datetime | Non
     """Typed, standardised silver columns for bronze-shaped rows.
 
     ``is_internal`` is carried (NULL read as false) so the caller decides
-    whether to filter on it.
+    whether to filter on it. Rows that carry the time they were stored keep it;
+    others were loaded at ``loaded_at``.
     """
+    loaded = F.col("_loaded_at") if "_loaded_at" in rows.columns else F.lit(loaded_at).cast("timestamp")
     ts = F.col("created_at").cast("timestamp")
     resolved = resolve_code(rows, "country_code", countries, out_col="_country")
     return resolved.select(
@@ -92,9 +94,7 @@ def standardize(rows: DataFrame, countries: DataFrame, loaded_at: datetime | Non
         F.col("consent_analytics").cast("boolean").alias("consent_analytics"),
         F.col("_ingested_at").alias("_bronze_ingested_at"),
         F.col("_source_file"),
-        (F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()).alias(
-            "_loaded_at"
-        ),
+        loaded.alias("_loaded_at"),
     )
 
 

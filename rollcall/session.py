@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from datetime import datetime
 from hashlib import sha256
 
 from pyspark.errors import AnalysisException
@@ -77,6 +79,21 @@ class StateLog:
         literal_rows(self.spark, [(value,)], "value string").coalesce(1).write.mode("append").text(f"{self.path}/entry={number}")
 
 
+class RunLog:
+    """What the last finished run of a job left, so that repeating that run does nothing twice."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = StateLog(spark, path)
+
+    def once(self, run_time: datetime, work: Callable[[], dict]) -> dict:
+        """Do ``work`` for a run time and keep its result, or give the result back if that run is finished."""
+        last = json.loads(self.log.read() or "{}")
+        if last.get("run") != run_time.isoformat():
+            last = {"run": run_time.isoformat(), "left": work()}
+            self.log.write(json.dumps(last))
+        return last["left"]
+
+
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
     """A small DataFrame of literal rows, built inside the JVM.
 

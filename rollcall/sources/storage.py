@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,17 +97,38 @@ def is_empty(df: DataFrame) -> bool:
     return len(df.select(F.lit(1)).take(1)) == 0
 
 
+# Partitions up to this size are compacted to one file, larger ones to files of about this size.
+FILE_BYTES = 128 << 20
+
+_ENTRY = "part string, run string, newest bigint, rows bigint, files bigint, bytes bigint"
+
+
+class Partition(NamedTuple):
+    """One live partition of a table version.
+
+    ``part`` is the partition's text value and ``run`` names the files that hold
+    it; ``newest`` is in microseconds.
+    """
+
+    part: str
+    run: str
+    newest: int | None
+    rows: int
+    files: int
+    bytes: int
+
+
 class PartitionedTable:
     """A table partitioned by one column, versioned per partition.
 
     Files live under ``<root>/data/<col>=<value>/_v=<run id>/``. A version is a
-    manifest, one row per live partition naming the run whose files hold it
-    and the newest ``newest_col`` among its rows, kept under ``<root>/_manifests/<run id>``; the pointer ``<root>/_current``
-    names the readable manifest. A run writes new files only for the
-    partitions it changes and then publishes a manifest that swaps those
-    partitions in, so untouched partitions are never rewritten, a partition
-    that ends up empty simply leaves the manifest, and readers see either the
-    old or the new version, never a mix.
+    manifest, one row per live partition (``Partition``), kept under
+    ``<root>/_manifests/<run id>``; the pointer ``<root>/_current`` names the
+    readable manifest. A run writes new files only for the partitions it changes
+    and then publishes a manifest that swaps those partitions in, so untouched
+    partitions are never rewritten, a partition that ends up empty simply leaves
+    the manifest, and readers see either the old or the new version, never a mix.
+    A run that stops before it publishes changes nothing for readers.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_col: str, schema: T.StructType, newest_col: str | None = None):
@@ -115,7 +137,7 @@ class PartitionedTable:
         self.partition_col = partition_col
         self.schema = schema
         self.newest_col = newest_col
-        self._manifest: list[tuple[str, str, int | None]] | None = None  # this writer's last published manifest
+        self._manifest: list[Partition] | None = None  # this writer's last published manifest
         self._frames: dict[tuple[str, ...], DataFrame] = {}  # reads of the current version, listed once
 
     @property
@@ -125,23 +147,30 @@ class PartitionedTable:
     def _pointer(self) -> VersionedTable:
         return VersionedTable(self.spark, self.root)
 
-    def manifest(self) -> list[tuple[str, str, int | None]]:
-        """Partition value, run id and newest time (microseconds) of each live partition.
+    def version(self) -> str | None:
+        """What names the readable version, for ``read_version``; None before the first write."""
+        return self._pointer().current_path()
+
+    def _entries(self, version: str) -> list[Partition]:
+        rows = self.spark.read.schema(_ENTRY).parquet(version).collect()
+        return sorted((Partition(*row) for row in rows), key=lambda entry: entry.part)
+
+    def manifest(self) -> list[Partition]:
+        """The live partitions, by their text value.
 
         The list is read once and then kept, since this object is the table's
         only writer and updates it on every publish.
         """
         if self._manifest is None:
-            path = self._pointer().current_path()
-            if path is None:
+            version = self.version()
+            if version is None:
                 return []
-            rows = self.spark.read.parquet(path).select("part", "run", "newest").collect()
-            self._manifest = sorted(map(tuple, rows), key=lambda entry: entry[0])
+            self._manifest = self._entries(version)
         return list(self._manifest)
 
     def newest(self) -> int | None:
         """The newest ``newest_col`` of the readable version in microseconds, from its manifest."""
-        return max((time for _, _, time in self.manifest() if time is not None), default=None)
+        return max((entry.newest for entry in self.manifest() if entry.newest is not None), default=None)
 
     def _leaf(self, part: str, run: str) -> str:
         return f"{self.data_root}/{self.partition_col}={part}/_v={run}"
@@ -149,7 +178,14 @@ class PartitionedTable:
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The readable version, optionally only some partitions (by their text value)."""
         wanted = None if parts is None else set(parts)
-        paths = tuple(self._leaf(p, r) for p, r, _ in self.manifest() if wanted is None or p in wanted)
+        return self._read([entry for entry in self.manifest() if wanted is None or entry.part in wanted])
+
+    def read_version(self, version: str) -> DataFrame:
+        """An earlier version, as it was; its files stay when later ones are written."""
+        return self._read(self._entries(version))
+
+    def _read(self, entries: Sequence[Partition]) -> DataFrame:
+        paths = tuple(self._leaf(entry.part, entry.run) for entry in entries)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         if paths not in self._frames:
@@ -160,7 +196,7 @@ class PartitionedTable:
         with_run = T.StructType([*self.schema.fields, T.StructField("_v", T.StringType())])
         return self.spark.read.schema(with_run).option("basePath", self.data_root).parquet(*paths)
 
-    def _written(self, run: str) -> list[tuple[str, str, int | None]]:
+    def _written(self, run: str) -> list[Partition]:
         """Manifest entries of the partitions that a run wrote."""
         try:
             files = self._files(self._leaf("*", run))
@@ -170,32 +206,60 @@ class PartitionedTable:
             raise
         part = F.coalesce(F.col(self.partition_col).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
         newest = F.unix_micros(self.newest_col) if self.newest_col else F.lit(None).cast("long")
-        return [(r["part"], run, r["newest"]) for r in files.groupBy(part.alias("part")).agg(F.max(newest).alias("newest")).collect()]
+        file = [part.alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
+        per_file = files.groupBy(*file).agg(F.max(newest).alias("newest"), F.count(F.lit(1)).alias("rows"))
+        found = per_file.groupBy("part").agg(F.max("newest"), F.sum("rows"), F.count(F.lit(1)), F.sum("size")).collect()
+        return [Partition(part, run, *rest) for part, *rest in found]
 
-    def replace_partitions(self, content: DataFrame, touched: Sequence[str]) -> str:
+    def replace_partitions(self, content: DataFrame, touched: Sequence[str], files: int | None = None) -> str:
         """Publish a version whose ``touched`` partitions hold exactly ``content``.
 
-        ``content`` must hold only rows of touched partitions. Returns the run id.
+        ``content`` must hold only rows of touched partitions. With ``files``,
+        each partition gets at most that many. Returns the run id.
         """
         run = uuid.uuid4().hex
-        cols = [f.name for f in self.schema.fields]
-        (
-            content.select(*cols)
-            .withColumn("_v", F.lit(run))
-            .hint("rebalance", self.partition_col)
-            .sortWithinPartitions(self.partition_col)
-            .write.mode("append")
-            .partitionBy(self.partition_col, "_v")
-            .parquet(self.data_root)
-        )
+        rows = content.select(*self.schema.fieldNames()).withColumn("_v", F.lit(run))
+        if files is None:
+            rows = rows.hint("rebalance", self.partition_col)
+        else:
+            # A task writes one file for each partition it has rows of.
+            rows = rows.repartition(self.partition_col, F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(files)))
+        rows.sortWithinPartitions(self.partition_col).write.mode("append").partitionBy(self.partition_col, "_v").parquet(self.data_root)
         written = self._written(run)
-        touched_set = {*touched, *(part for part, _, _ in written)}
-        entries = [entry for entry in self.manifest() if entry[0] not in touched_set] + written
+        touched_set = {*touched, *(entry.part for entry in written)}
+        entries = [entry for entry in self.manifest() if entry.part not in touched_set] + written
         manifest_path = f"{self.root}/_manifests/{run}"
-        literal_rows(self.spark, entries, "part string, run string, newest bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(manifest_path)
+        literal_rows(self.spark, entries, _ENTRY).coalesce(1).write.mode("overwrite").parquet(manifest_path)
         self._pointer().publish(manifest_path)
-        self._manifest = sorted(entries, key=lambda entry: entry[0])
+        self._manifest = sorted(entries, key=lambda entry: entry.part)
         self._frames = {}
         return run
+
+    def delete(self, keys: DataFrame, key: str) -> int:
+        """Remove the rows whose ``key`` is in ``keys``; returns how many.
+
+        Only partitions that hold such rows are rewritten. Without any, the
+        version stays as it is, so a repeated delete changes nothing.
+        """
+        keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+        found = self.read().join(keys, key, "left_semi").groupBy(F.col(self.partition_col).cast("string").alias("part")).count().collect()
+        if found:
+            touched = [row["part"] or "__HIVE_DEFAULT_PARTITION__" for row in found]
+            self.replace_partitions(self.read(touched).join(keys, key, "left_anti"), touched)
+        return sum(row["count"] for row in found)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge small files; returns the partitions that were rewritten.
+
+        A partition of up to ``file_bytes`` ends up in one file, a larger one in
+        about as many as its size calls for, never in more than it has. Partitions
+        that are compact already are left alone. No row changes.
+        """
+        loose: dict[int, list[str]] = {}
+        for entry in self.manifest():
+            files = max(1, -(-entry.bytes // file_bytes))
+            if files < entry.files:
+                loose.setdefault(files, []).append(entry.part)
+        for files, parts in sorted(loose.items()):
+            self.replace_partitions(self.read(parts), parts, files)
+        return sorted(part for parts in loose.values() for part in parts)

@@ -61,14 +61,14 @@ class KeptCopies:
     Internal players are kept too: a later copy must not bring them back.
     """
 
-    SCHEMA = T.StructType([BRONZE_SCHEMA[c] for c in BRONZE_COLUMNS])
+    SCHEMA = T.StructType([*[BRONZE_SCHEMA[c] for c in BRONZE_COLUMNS], T.StructField("_loaded_at", T.TimestampType())])
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def add(self, batch: DataFrame, epoch_id: int) -> None:
-        kept_copies(batch).write.mode("append").parquet(self.path)
+        kept_copies(batch).withColumn("_loaded_at", F.current_timestamp()).write.mode("append").parquet(self.path)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream.writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint))

@@ -43,9 +43,9 @@ def test_file_stream_adds_new_columns_and_skips_seen_files(spark, scratch_dir):
     t0 = dt.datetime(2024, 3, 1, 12, 0, tzinfo=UTC)
     _write(spark, [("p1", t0), (None, t0)], "player_id string, created_at timestamp", f"{landing}/ingest_date=2024-03-01/batch=1")
     file_stream_ingest(spark, landing, bronze, ck)
-    assert read_bronze(spark, bronze).count() == 2
+    assert read_bronze(spark, bronze, ck).count() == 2
     file_stream_ingest(spark, landing, bronze, ck)  # nothing new
-    assert read_bronze(spark, bronze).count() == 2
+    assert read_bronze(spark, bronze, ck).count() == 2
     _write(
         spark,
         [("p2", t0, "ref9")],
@@ -53,7 +53,7 @@ def test_file_stream_adds_new_columns_and_skips_seen_files(spark, scratch_dir):
         f"{landing}/ingest_date=2024-03-02/batch=2",
     )
     file_stream_ingest(spark, landing, bronze, ck)
-    out = read_bronze(spark, bronze)
+    out = read_bronze(spark, bronze, ck)
     assert out.count() == 3
     refs = {r["player_id"]: r["referral_code"] for r in out.collect()}
     assert refs == {"p1": None, None: None, "p2": "ref9"}
@@ -68,7 +68,7 @@ def test_file_stream_stops_on_type_change(spark, scratch_dir):
     _write(spark, [("p2", "1990")], "player_id string, birth_year string", f"{landing}/ingest_date=2024-03-02/batch=2")
     with pytest.raises(SchemaChangeError):
         file_stream_ingest(spark, landing, bronze, ck)
-    assert read_bronze(spark, bronze).count() == 1
+    assert read_bronze(spark, bronze, ck).count() == 1
 
 
 def test_extract_boundaries_and_watermark(spark, scratch_dir):

@@ -34,7 +34,7 @@ def test_restart_after_a_failed_load_keeps_every_row(spark, scratch_dir):
     for _ in range(2):  # the load after the first extract never ran
         watermarked_extract(accounts, f"{scratch_dir}/landing", settings, store)
     file_stream_ingest(spark, f"{scratch_dir}/landing/registrations", f"{scratch_dir}/bronze", f"{scratch_dir}/state", ACCOUNT_SCHEMA)
-    assert {r["player_id"] for r in read_bronze(spark, f"{scratch_dir}/bronze").collect()} == {f"p{i}" for i in range(6)}
+    assert {r["player_id"] for r in read_bronze(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/state").collect()} == {f"p{i}" for i in range(6)}
 
 
 def test_failed_write_leaves_the_last_value(spark, scratch_dir):
