@@ -63,6 +63,18 @@ def bronze_file_ingest(spark: SparkSession, tables_dir: str, settings: Settings
     return feed.bronze(REGISTRATIONS, ACCOUNT_SCHEMA)
 
 
+def extract_and_load(feed: Feed, accounts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One extract from ``accounts``, loaded into bronze at once; returns bronze.
+
+    Every column that the source has is carried, also ones it gained since the
+    last run; rows from before then have NULL there.
+    """
+    feed.extract(accounts, settings)
+    feed.load(REGISTRATIONS, ACCOUNT_SCHEMA, load_time=settings.as_of)
+    feed.load(COUNTS, load_time=settings.as_of)
+    return feed.bronze(REGISTRATIONS, ACCOUNT_SCHEMA).select(*accounts.columns, "_ingested_at", "_source_file")
+
+
 def source_counts_load(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Land the source's own daily counts and append them to the bronze counts table, which reconciliation reads.
 

@@ -12,7 +12,7 @@ from rollcall.functions.keys import salted_hash
 from rollcall.jobs.warehouse import gold, inputs, silver
 from rollcall.operators.aggregates import sum_cells
 from rollcall.operators.privacy import complementary_suppression as suppress_more
-from rollcall.operators.privacy import group_size_profile, single_hidden_cells
+from rollcall.operators.privacy import coarsen_small_cells, group_size_profile, single_hidden_cells
 from rollcall.plans import marts
 from rollcall.plans.silver import bronze_until
 from rollcall.session import new_work_dir
@@ -37,6 +37,28 @@ def suppression_disclosure_audit(spark: SparkSession, tables_dir: str, settings:
     return single_hidden_cells(cells, ["registration_date"], ["registration_date", *CELL_KEY])
 
 
+# What the coarsened dashboard groups by, from the finest cells to whole days.
+CELL_LEVELS = [
+    ["registration_date", "region", "country_name", "platform_family", "platform_name", "age_band_label", "channel"],
+    ["registration_date", "region", "country_name", "platform_family", "platform_name", "age_band_label"],
+    ["registration_date", "region", "country_name", "platform_family", "platform_name"],
+    ["registration_date", "region", "platform_family"],
+    ["registration_date"],
+]
+
+
+def coarsened_daily_registrations(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Dashboard table that merges small cells into coarser ones instead of hiding them.
+
+    Nearly every player is counted, and no count is below the minimum cell size: a
+    day lacks at most the few players who are left when all else is merged.
+    """
+    cells = marts.star_cells(gold(spark, tables_dir, settings))
+    return coarsen_small_cells(cells, CELL_LEVELS, settings.min_cell_size).select(
+        "registration_date", "level", *CELL_LEVELS[0][1:], "registration_count", "is_suppressed"
+    )
+
+
 def complementary_suppression(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The dashboard table with secondary suppression, so no hidden cell can be recovered
     from a day total or a day-and-region total."""

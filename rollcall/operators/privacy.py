@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.aggregates import suppress_small_cells
 from rollcall.sources.storage import read_back, write_table
 
 
@@ -62,7 +63,8 @@ def complementary_suppression(
     at least one more cell, so the rounds end.
     """
     spark = cells.sparkSession
-    current = cells
+    write_table(cells, f"{work_dir}/cells")  # each round reads its table several times
+    current = read_back(spark, f"{work_dir}/cells", cells)
     for round_no in count():
         marks = _next_marks(current, groups, key, count_col).withColumn("_mark", F.lit(True))
         if len(marks.take(1)) == 0:
@@ -76,6 +78,30 @@ def complementary_suppression(
         current = read_back(spark, path, updated)
 
 
+def coarsen_small_cells(cells: DataFrame, levels: Sequence[Sequence[str]], k: int, count_col: str = "n") -> DataFrame:
+    """Merge cells with fewer than ``k`` rows into coarser ones, level by level.
+
+    ``levels`` lists the attributes of each level, the finest first; each level's
+    attributes are among those of the one before. A cell that is large enough
+    stays at its level. The rows of the others move to the next, where only moved
+    rows are counted. What is still small at the last level has its count hidden.
+
+    Returns ``level``, the finest level's attributes, NULL where a row's level has
+    dropped them, ``registration_count`` and ``is_suppressed``. Levels are worked
+    out over counted cells, so the rows behind them are read once.
+    """
+    level = F.col("level")
+    out = cells.groupBy(*levels[0]).agg(F.sum(count_col).alias("n")).withColumn("level", F.lit(None).cast("int"))
+    for i, attributes in enumerate(levels):
+        moved = F.sum(F.when(level.isNull(), F.col("n"))).over(Window.partitionBy(*attributes))
+        enough = (moved >= k) | F.lit(i == len(levels) - 1)
+        out = out.withColumn("level", F.when(level.isNull() & enough, F.lit(i)).otherwise(level))
+    last = {name: max(i for i, attributes in enumerate(levels) if name in attributes) for name in levels[0]}
+    kept = [F.when(level <= i, F.col(name)).alias(name) for name, i in last.items()]
+    merged = out.select("level", *kept, "n").groupBy("level", *levels[0]).agg(F.sum("n").alias("n"))
+    return suppress_small_cells(merged, "n", k)
+
+
 def group_size_profile(df: DataFrame, group: Sequence[str], max_size: int) -> DataFrame:
     """How many groups of ``group`` have each size from 1 to ``max_size``, and their players."""
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_s"))
