@@ -185,7 +185,9 @@ def train_language_model(documents: DataFrame, id_col: str = "doc_id", text_col:
     spread = documents.sparkSession.createDataFrame(shares, "lang string, first long, spread double")
     # The hash as a number from 0 to 1, stretched the more, the fewer of a language's documents are wanted; one of each comes first.
     rank = F.when(F.col("order") == F.col("first"), 0.0).otherwise((F.col("order") / 2.0**64 + 0.5) * F.col("spread"))
-    sample = known.join(F.broadcast(spread), "lang").orderBy(rank, "order").limit(most_rows).select("text", "lang").toArrow()  # most_rows languages at most
+    # A rank up to 1 is what the shares call for. A little more is let through, so that chance leaves no gap, and the rest never leaves its task.
+    near = known.join(F.broadcast(spread), "lang").withColumn("rank", rank).where("rank <= 1.25")  # most_rows languages at most
+    sample = near.orderBy("rank", "order").limit(most_rows).select("text", "lang").toArrow()
     return fit(sample.column(0).cast(pa.string()).combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample.column(1).to_pylist())
 
 
