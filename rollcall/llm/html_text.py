@@ -33,7 +33,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
-SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video textarea select".split())
+SILENT = frozenset("script style noscript template head title iframe object svg annotation annotation-xml canvas audio video textarea select".split())
 _IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript template".split())
 _ALONE = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDS = {"p": BLOCKS - {"p"}, "li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
@@ -243,9 +243,17 @@ def fit(articles: list[list[str]], asides: list[str], pages: int = 1200, seed: i
 
 
 def train_page_model(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most_rows: int = 200) -> PageModel:
-    """Fit on layouts of at most ``most_rows`` pages that mark their article, chosen by a hash of their id."""
-    marked = pages.where(F.col(html_col).contains("<article") | F.col(html_col).contains("<main"))
-    sample = marked.select(id_col, html_col).orderBy(F.xxhash64(F.col(id_col), F.lit("pages")), id_col).limit(most_rows).collect()
+    """Fit on layouts of at most ``most_rows`` pages that mark their article, chosen by a hash of their id.
+
+    If no page marks one, layouts are filled with a built-in sentence: the model
+    then knows how sites name and nest their parts, but not how long their texts are.
+    """
+    order = F.xxhash64(F.col(id_col), F.lit("pages"))
+    marked = pages.where(F.col(html_col).contains("<article") | F.col(html_col).contains("<main")).select(id_col, html_col, order.alias("order"))
+    # Twice the wanted share of hashes, so that few pages beyond the sample leave their task.
+    share = 2 * most_rows / max(1, marked.count())
+    near = marked if share >= 1 else marked.where(F.col("order") / 2.0**64 + 0.5 < share)
+    sample = near.orderBy("order", id_col).limit(most_rows).collect()
     articles, asides = [], ["Home", "About us", "Read more", "All rights reserved."]
     for row in sample:
         page = Page(row[html_col])
