@@ -55,14 +55,16 @@ def find_benchmark_passages(
     Returns the document's id, ``text_hash``, ``n_words``, ``n_hit`` (words inside
     any occurrence of a window), ``items`` (sorted ids of the items with such
     windows) and ``contaminated`` (any hit). Null and empty texts have no words
-    and no hits; items without a word match nothing. Repeated rows are judged
+    and no hits; items without a word match nothing, and an item without an id
+    marks its words but isn't listed. Repeated rows are judged
     alike; other columns are left out; an empty table gives no rows.
     """
     windows = stage(item_windows(items, window, item_id_col, item_text_col), "item-windows")
     sizes = sorted({SHINGLE, *(r["size"] for r in windows.select("size").distinct().collect())})  # 1 to SHINGLE
     keys = windows.select(F.explode("shingles").alias("shingle")).distinct()
     keys = keys.unionAll(keys.sparkSession.range(1).select(F.lit(_CLOSING).cast("long").alias("shingle"))).distinct()
-    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    small = F.broadcast if keys.count() <= BROADCAST_KEYS else lambda df: df
+    keys = small(keys)
 
     worded = documents.select(id_col, F.xxhash64(text_col).alias("text_hash"), split_words(F.col(text_col)).alias("words"))
     found = None
@@ -76,7 +78,7 @@ def find_benchmark_passages(
 
     document = [id_col, "text_hash"]
     held = found.where(F.col("shingle") != _CLOSING)
-    counts = held.groupBy("shingle").count()
+    counts = small(held.groupBy("shingle").count())  # one row for each key at most, so that a common one fills no task
     ranked = held.join(counts, "shingle").dropDuplicates([*document, "size", "place"])
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]  # 1 to window
     here = Window.partitionBy(*document, "size").orderBy("place")
