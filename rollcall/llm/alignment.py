@@ -14,10 +14,11 @@ sides, and grouped tables count links. Spark adds up the counts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -26,13 +27,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rollcall.llm.shipping import ship_package, slices, stage
 from rollcall.llm.words import buffers
 
 SLICE_BYTES = 2 << 20
-# Counts that one pass over the aligned texts looks up, of 17 bytes each.
+# Counts that one pass over the texts looks up, of 17 bytes each.
 PASS_PAIRS = 4_000_000
 # How byte-level BPE splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,26 +61,32 @@ def _loaded(tokenizers: Tokenizers):
     import tiktoken
     from tokenizers import Tokenizer
 
-    a = Tokenizer.from_str(tokenizers.a)
-    a.encode_special_tokens = True
+    @cache
+    def full() -> Tokenizer:  # large, and of use only to pieces that the quick encoder leaves out
+        tokenizer = Tokenizer.from_str(tokenizers.a)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     b = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.b)
     # Byte-level vocabularies write the bytes that are no visible Latin-1 character as characters from 256 on.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(x): x for x in visible} | {chr(256 + k): x for k, x in enumerate(x for x in range(256) if x not in visible)}
-    vocabulary = a.get_vocab()
+    definition = json.loads(tokenizers.a)
+    added = {token["id"]: token["content"] for token in definition["added_tokens"]}
+    vocabulary = definition["model"]["vocab"] | {content: i for i, content in added.items()}
     a_bytes = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         a_bytes[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
     b_bytes = [bytes([int(p[3:-1], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in ((i, b.id_to_piece(i)) for i in range(b.get_piece_size()))]
-    added = a.get_added_tokens_decoder()
     quick = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks={t: i for i, t in enumerate(a_bytes) if i not in added}, special_tokens={})
 
     def encode_a(texts: list[str]) -> list[list[int]]:
         # Both libraries give the same ids; the quick one splits plain pieces, about which no version of Unicode differs.
         ids = [quick.encode_ordinary(t) if _PLAIN(t) else None for t in texts]
         rest = [i for i, found in enumerate(ids) if found is None]
-        for i, found in zip(rest, a.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
-            ids[i] = found.ids
+        if rest:
+            for i, found in zip(rest, full().encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
+                ids[i] = found.ids
         return ids
 
     return encode_a, b, pa.array(a_bytes, pa.binary()), pa.array(b_bytes, pa.binary())
@@ -172,76 +178,57 @@ def _sums(values: np.ndarray, codes: np.ndarray, limits: np.ndarray) -> np.ndarr
     return total[limits[1:]] - total[limits[:-1]]
 
 
-# A batch of aligned texts in one row: a list entry for each text, then the pieces of all texts and the links of
-# all different pieces as little-endian integers. A pair of ids is one number, with the second id in its upper half.
-_PER_TEXT = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_PACKED = {"pieces": "<i4", "limits": "<i8", "linked": "<i4", "pairs": "<i8"}
-
-
-def _align_batches(documents: DataFrame, tokenizers: Tokenizers, id_col: str, text_col: str) -> DataFrame:
-    """The documents in rows of many aligned texts."""
-    ids = T.StructField("ids", T.ArrayType(documents.schema[id_col].dataType))
-    numbers = [T.StructField(c, T.ArrayType(T.LongType())) for c in _PER_TEXT]
-    out = T.StructType([ids, *numbers, T.StructField("groups_sha256", T.ArrayType(T.StringType())), *[T.StructField(c, T.BinaryType()) for c in _PACKED]])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, SLICE_BYTES):
-            codes, limits, aligned = align_texts(batch.column(1), tokenizers)
-            groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), aligned.groups.take(pa.array(codes))), ";")
-            counts = [pa.array(_sums(aligned.counts[c], codes, limits)) if c in aligned.counts else pa.array(np.zeros(len(limits) - 1, dtype=np.int64)) for c in _PER_TEXT]
-            lists = [batch.column(0), *counts, pa.array([sha256(t.as_buffer()).hexdigest() if size else "" for t, size in zip(groups, np.diff(limits).tolist())], pa.string())]
-            pairs = (aligned.links["b"].to_numpy().astype(np.int64) << 32) + aligned.links["a"].to_numpy()
-            packed = zip(_PACKED.values(), (codes, limits, aligned.links["piece"].to_numpy(), pairs))
-            columns = [pa.ListArray.from_arrays(pa.array([0, len(each)], pa.int32()), each) for each in lists]
-            yield pa.RecordBatch.from_arrays([*columns, *[pa.array([each.astype(kind).tobytes()], pa.binary()) for kind, each in packed]], names=out.fieldNames())
-
-    return documents.select(id_col, text_col).mapInArrow(run, out)
-
-
-def _unpack(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-    for row in range(batch.num_rows):
-        yield {c: np.frombuffer(batch.column(c)[row].as_buffer(), dtype=kind) for c, kind in _PACKED.items()}
+def _pairs(links: pa.Table) -> np.ndarray:
+    """Each link's pair of ids as one number, with the second id in its upper half."""
+    return (links["b"].to_numpy().astype(np.int64) << 32) + links["a"].to_numpy()
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
+def count_links(documents: DataFrame, tokenizers: Tokenizers, text_col: str = "text") -> DataFrame:
     """How often each ``pair`` of ids is linked in all documents (``count``), and whether no pair with the same second id is linked more often (``best``)."""
+    ship_package(documents.sparkSession)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _unpack(batch):
-                often = np.bincount(row["pieces"], minlength=1 + max(row["linked"], default=0))[row["linked"]]
-                links = pa.table({"pair": row["pairs"], "count": often}).filter(pc.field("count") > 0)
-                yield from links.group_by("pair", use_threads=False).aggregate([("count", "sum")]).rename_columns(["pair", "count"]).combine_chunks().to_batches()
+        for batch in slices(batches, 0, SLICE_BYTES):
+            codes, _, aligned = align_texts(batch.column(0), tokenizers)
+            often = np.bincount(codes, minlength=len(aligned.sound))[aligned.links["piece"].to_numpy()]
+            links = pa.table({"pair": _pairs(aligned.links), "count": often}).filter(pc.field("count") > 0)
+            yield from links.group_by("pair", use_threads=False).aggregate([("count", "sum")]).rename_columns(["pair", "count"]).combine_chunks().to_batches()
 
-    counts = aligned.select(*_PACKED).mapInArrow(partial, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
+    counts = documents.select(text_col).mapInArrow(partial, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
     counts = stage(counts.withColumn("b", F.shiftright("pair", 32)), "link-counts")
     return counts.join(counts.groupBy("b").agg(F.max("count").alias("most")), "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-def _look_up(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add what the texts' links find in ``counts`` to their ``n_best`` and ``count_sum``."""
+_NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+
+
+def _look_up(rows: DataFrame, counts: DataFrame, tokenizers: Tokenizers, first: bool, last: bool) -> DataFrame:
+    """Add what the texts' links find in ``counts``; the first pass also fills in the results that need no counts, and the last returns no texts."""
     known = counts.toArrow().combine_chunks().sort_by("pair")
-    table = aligned.sparkSession.sparkContext.broadcast([known[c].to_numpy() for c in known.column_names])
+    table = rows.sparkSession.sparkContext.broadcast([known[c].to_numpy() for c in known.column_names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, count, best = table.value
-        for batch in batches:
-            added: dict[str, list[pa.Array]] = {"n_best": [], "count_sum": []}
-            for row in _unpack(batch):
-                at = np.searchsorted(pairs, row["pairs"])
-                at[at == len(pairs)] = 0
-                found = pairs[at] == row["pairs"] if len(pairs) else np.zeros(len(at), dtype=bool)
-                for name, values in (("n_best", best), ("count_sum", count)):
-                    # Piece by piece; links come in order of their piece. Whole numbers stay exact in 64 bits.
-                    total = np.concatenate([[0], np.cumsum(np.where(found, values[at], 0) if len(pairs) else found, dtype=np.int64)])
-                    limits = np.searchsorted(row["linked"], np.arange(2 + max(row["pieces"], default=-1)))
-                    added[name].append(pa.array(_sums(np.diff(total[limits]), row["pieces"], row["limits"])))
-            columns = {c: batch.column(c) for c in batch.schema.names}
-            for name, new in added.items():
-                columns[name] = pa.ListArray.from_arrays(columns[name].offsets, pc.add(columns[name].values, pa.concat_arrays(new)))
+        for batch in slices(batches, 1, SLICE_BYTES):
+            codes, limits, aligned = align_texts(batch.column(1), tokenizers)
+            wanted, values = _pairs(aligned.links), dict(aligned.counts) if first else {}
+            at = np.minimum(np.searchsorted(pairs, wanted), max(0, len(pairs) - 1))
+            found = pairs[at] == wanted if len(pairs) else np.zeros(len(at), dtype=bool)
+            ends = np.searchsorted(aligned.links["piece"].to_numpy(), np.arange(1 + len(aligned.sound)))  # links come in order of their piece
+            for name, column in (("n_best", best), ("count_sum", count)):
+                each = np.where(found, column[at], 0) if len(pairs) else found
+                values[name] = np.diff(np.concatenate([[0], np.cumsum(each, dtype=np.int64)])[ends])
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            if last:
+                columns["text"] = pa.nulls(batch.num_rows, pa.string())
+            for name, each in values.items():
+                columns[name] = pa.array(batch.column(name).to_numpy() + _sums(each, codes, limits))
+            if first:
+                groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), aligned.groups.take(pa.array(codes))), ";")
+                columns["groups_sha256"] = pa.array([sha256(t.as_buffer()).hexdigest() if size else "" for t, size in zip(groups, np.diff(limits).tolist())], pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return aligned.mapInArrow(run, aligned.schema)
+    return rows.mapInArrow(run, rows.schema)
 
 
 def align_documents(documents: DataFrame, tokenizers: Tokenizers | None = None, id_col: str = "doc_id", text_col: str = "text", pass_pairs: int = PASS_PAIRS) -> DataFrame:
@@ -256,16 +243,17 @@ def align_documents(documents: DataFrame, tokenizers: Tokenizers | None = None,
     0 and its digest is empty. Repeated rows give repeated rows; other columns
     are left out; an empty table gives no rows.
 
-    Counts are looked up ``pass_pairs`` pairs at a time, in as many passes over
-    the aligned texts as that takes, so no machine holds more of them at once.
+    Texts are aligned twice, to count links and to look the counts up: that
+    takes less memory and storage than to keep all alignments. Counts are looked
+    up ``pass_pairs`` pairs at a time, in as many passes as that takes, so no
+    machine holds more of them at once.
     """
-    ship_package(documents.sparkSession)
-    aligned = stage(_align_batches(documents, tokenizers or read_tokenizers(), id_col, text_col), "aligned-texts")
-    counts = stage(count_links(aligned), "link-counts")
+    tokenizers = tokenizers or read_tokenizers()
+    counts = stage(count_links(documents, tokenizers, text_col), "link-counts")
     passes = max(1, -(-counts.count() // pass_pairs))
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.lit(0).cast("long").alias(c) for c in _NUMBERS], F.lit("").alias("groups_sha256"))
     for number in range(passes):  # a hash deals the pairs to passes in nearly equal shares
-        aligned = _look_up(aligned, counts.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == number))
+        rows = _look_up(rows, counts.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == number), tokenizers, first=number == 0, last=number == passes - 1)
         if number < passes - 1:
-            aligned = stage(aligned, "aligned-texts")
-    texts = aligned.select(F.inline(F.arrays_zip("ids", *_PER_TEXT, "groups_sha256")))
-    return texts.withColumnRenamed("ids", id_col)
+            rows = stage(rows, "aligned-texts")
+    return rows.drop("text").withColumnRenamed("id", id_col)
