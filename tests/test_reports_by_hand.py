@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from datetime import date
+from hashlib import md5
 
 import pytest
 
@@ -39,6 +40,10 @@ WANT = {
     ],
     checks.fact_quality_checks: [("relationships", "date_key", "20231231", 1)],  # before the calendar starts
     checks.aggregate_grain_check: [],
+    warehouse.build_dim_channel: [
+        (md5(member[0].encode()).hexdigest(), *member)
+        for member in (("c1", "Paid", "Alpha"), ("c2", "Paid", "Beta"), ("__organic__", "Organic", "None"), ("__unknown__", "Unknown", "Unknown"))
+    ],
     warehouse.silver_as_of: [("d", dt.datetime(2023, 12, 31, 23), LAST_YEAR, "pc", "US", "billing", 1990, None, "1.0", False, True, dt.datetime(2024, 1, 1, 5), "/landing/20240101T05", dt.datetime(2024, 4, 1))],
 }
 
