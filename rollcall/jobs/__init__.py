@@ -19,6 +19,6 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
                 code = getattr(fn, "__code__", None)
                 if code is not None and code.co_varnames[:2] == ("spark", "tables_dir"):
                     jobs[name] = fn
-    for helper in ("inputs", "gold", "silver", "source_snapshots", "merged_silver"):
+    for helper in ("inputs", "gold", "silver", "source_snapshots", "merged_silver", "silver_runs"):
         jobs.pop(helper, None)
     return jobs

@@ -6,6 +6,7 @@ for each tables folder, under the session's shared root.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,16 +106,21 @@ def backfill_missed_accounts(spark: SparkSession, tables_dir: str, settings: Set
     return t.accounts.limit(0) if batch is None else spark.read.schema(t.accounts.schema).parquet(batch)
 
 
-def merged_silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> PartitionedTable:
-    """A silver table after two runs: a full load of bronze ingested before the cutoff, then an
-    incremental run at as_of that re-reads the three-day lookback slice and upserts it."""
+def silver_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> Iterator[tuple[PartitionedTable, datetime]]:
+    """A silver table after each of two runs, with their times: a full load of bronze ingested before the
+    cutoff, then an incremental run at as_of that re-reads the three-day lookback slice and upserts it."""
     t = inputs(spark, tables_dir)
     table = silver_table(spark, new_work_dir(spark, "silver_incremental"))
     bronze = t.raw_registrations
     first = bronze.where(F.col("_ingested_at") < F.lit(FIRST_RUN_CUTOFF))
-    incremental_silver_run(first, t.country_codes, table, FIRST_RUN_AS_OF, settings.lookback_days)
-    incremental_silver_run(bronze, t.country_codes, table, settings.as_of, settings.lookback_days)
-    return table
+    for rows, run_time in ((first, FIRST_RUN_AS_OF), (bronze, settings.as_of)):
+        incremental_silver_run(rows, t.country_codes, table, run_time, settings.lookback_days)
+        yield table, run_time
+
+
+def merged_silver(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> PartitionedTable:
+    """The silver table after both of these runs."""
+    return list(silver_runs(spark, tables_dir, settings))[-1][0]
 
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

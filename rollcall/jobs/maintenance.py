@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import PLATFORM_ALIASES
-from rollcall.jobs.ingest import merged_silver
+from rollcall.jobs.ingest import merged_silver, silver_runs
 from rollcall.jobs.warehouse import inputs
 from rollcall.plans import history
 from rollcall.plans.fact import build_fact
 from rollcall.plans.incremental import incremental_silver_run, merge_upsert, silver_table
 from rollcall.plans.maintenance import backfill_platforms, fact_table, purge_players
+from rollcall.plans.refresh import DailyGold
 from rollcall.plans.silver import build_silver, bronze_until
 from rollcall.session import literal_rows, new_work_dir
 from rollcall.settings import DEFAULT, UTC, Settings
 from rollcall.sources.storage import PartitionedTable
+from rollcall.sources.tables import LOOKUP_KEYS
 
 # Spellings that were added to the alias list after players had been loaded.
 NEW_ALIASES = {"pc": ("steam deck",), "xbox": ("xbox one",)}
@@ -83,6 +85,18 @@ def compact_silver_partitions(spark: SparkSession, tables_dir: str, settings: Se
     return literal_rows(spark, after, "registration_date date, rows bigint, files_before bigint, files_after bigint")
 
 
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Bring the fact and the dashboard table up to date after a silver merge by rebuilding only the days that changed.
+
+    Returns the dashboard table, with the time at which each day was built.
+    """
+    t = inputs(spark, tables_dir)
+    gold = DailyGold(spark, new_work_dir(spark, "daily_gold"))
+    for silver, run_time in silver_runs(spark, tables_dir, settings):
+        gold.refresh(silver, {name: getattr(t, name) for name in LOOKUP_KEYS}, settings.at(run_time))
+    return gold.daily.read()
+
+
 def player_change_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each player's platform, country, consent and internal flag over time, from all bronze copies and the source."""
     t = inputs(spark, tables_dir)

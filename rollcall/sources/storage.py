@@ -172,6 +172,12 @@ class PartitionedTable:
         """The newest ``newest_col`` of the readable version in microseconds, from its manifest."""
         return max((entry.newest for entry in self.manifest() if entry.newest is not None), default=None)
 
+    def changed_since(self, version: str | None) -> list[str]:
+        """The partitions whose files differ from an earlier version's, those that left included; all without one."""
+        old = {} if version is None else {entry.part: entry.run for entry in self._entries(version)}
+        new = {entry.part: entry.run for entry in self.manifest()}
+        return sorted(part for part in old | new if old.get(part) != new.get(part))
+
     def _leaf(self, part: str, run: str) -> str:
         return f"{self.data_root}/{self.partition_col}={part}/_v={run}"
 
