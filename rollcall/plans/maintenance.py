@@ -1,4 +1,4 @@
-"""Upkeep of the silver and fact tables between daily runs.
+"""Upkeep of the tables between daily runs.
 
 Each step changes only the partitions concerned and publishes them at once, so a
 step that stops leaves the old table readable, and repeating it completes it.
@@ -6,7 +6,9 @@ step that stops leaves the old table readable, and repeating it completes it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.keys import salted_hash
 from rollcall.functions.text import alias_map
 from rollcall.plans.incremental import merge_upsert
+from rollcall.plans.refresh import DailyGold
+from rollcall.plans.silver import build_silver, kept_copies
+from rollcall.session import StateLog
+from rollcall.settings import Settings
 from rollcall.sources.storage import PartitionedTable, is_empty, read_back, write_table
 
 
@@ -63,3 +69,67 @@ def backfill_platforms(silver: PartitionedTable, bronze: DataFrame, aliases: Map
     changed = unknown.join(known, "player_id").withColumn("platform_code", F.col("new_code")).drop("new_code")
     merge_upsert(silver, changed.select(*silver.schema.fieldNames()), "player_id")
     return known.count()
+
+
+def withdraw_files(bronze: PartitionedTable, silver: PartitionedTable, files: DataFrame, countries: DataFrame, as_of: datetime) -> None:
+    """Take the rows of the ``files`` (``_source_file``) out of bronze, and repair silver for the players they touched.
+
+    A player whose kept copy is withdrawn gets the next one, and goes without
+    another; a player who was internal only by the withdrawn copy appears. Bronze
+    changes last, since it tells whom to repair: a run that stops can be
+    repeated, and repeating a finished one changes nothing.
+    """
+    files = files.select("_source_file").distinct()
+    rows = bronze.read()
+    touched = rows.join(files, "_source_file", "left_semi").where("player_id is not null").select("player_id").distinct()
+    kept = kept_copies(rows.join(touched, "player_id", "left_semi"))
+    path = f"{silver.root}/_staging/withdrawn-{uuid.uuid4().hex}"
+    write_table(kept.join(files, "_source_file", "left_semi").select("player_id"), path)
+    lost = silver.spark.read.schema("player_id string").parquet(path)
+    if not is_empty(lost):
+        rest = rows.join(files, "_source_file", "left_anti").join(lost, "player_id", "left_semi")
+        merge_upsert(silver, build_silver(rest, countries, as_of), "player_id", outdated=lost)
+    bronze.delete(files, "_source_file")
+
+
+def erase_players(
+    source: DataFrame,
+    landing: PartitionedTable,
+    bronze: PartitionedTable,
+    silver: PartitionedTable,
+    quarantine: PartitionedTable,
+    gold: DailyGold,
+    lookups: dict[str, DataFrame],
+    settings: Settings,
+) -> DataFrame:
+    """Erase the players in bronze whom the ``source`` no longer has from every table; returns the erasure record.
+
+    The record has each player's hashed key and the rows erased from bronze,
+    silver and quarantine; it holds neither ids nor the salt. It is written
+    before anything is erased, and bronze goes last: an erasure that stops is
+    completed from its record by the next run, which leaves later deletions to
+    the one after. Ids are compared exactly; rows without one stay. Readers no
+    longer see the rows, but files of earlier table versions hold them until
+    the storage's own retention removes those files.
+    """
+    spark = bronze.spark
+    under_way = StateLog(spark, f"{bronze.root}/_erasure")
+    path = under_way.read()
+    if not path or path == "none":
+        path = f"{bronze.root}/_erasures/{uuid.uuid4().hex}"
+        gone = bronze.read().where("player_id is not null").groupBy("player_id").agg(F.count(F.lit(1)).alias("bronze_rows"))
+        gone = gone.join(source.select("player_id").distinct(), "player_id", "left_anti")
+        for name, table in (("silver_rows", silver), ("quarantine_rows", quarantine)):
+            gone = gone.join(table.read().groupBy("player_id").agg(F.count(F.lit(1)).alias(name)), "player_id", "left")
+        counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("bronze_rows", "silver_rows", "quarantine_rows")]
+        write_table(gone.select(salted_hash("player_id", settings.salt, spark).alias("player_key"), *counts), path)
+        under_way.write(path)
+    record = spark.read.schema("player_key string, bronze_rows long, silver_rows long, quarantine_rows long").parquet(path)
+    ids = bronze.read().where("player_id is not null").select("player_id").distinct()
+    ids = ids.withColumn("player_key", salted_hash("player_id", settings.salt, spark)).join(record, "player_key", "left_semi").select("player_id")
+    silver.delete(ids, "player_id")
+    gold.refresh(silver, lookups, settings)
+    for table in (quarantine, landing, bronze):
+        table.delete(ids, "player_id")
+    under_way.write("none")
+    return record
