@@ -8,7 +8,7 @@ share of all rows, and a window would put all of them in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import age_at_event
@@ -187,28 +187,28 @@ def ingest_batch_profile(spark: SparkSession, tables_dir: str, settings: Setting
     """Per landing file: rows, NULL ids and times, repeats of earlier files, sign-up time range.
 
     A row repeats when its player id was first landed by an earlier load, or
-    by a file of the same load with a smaller path.
+    by a file of the same load with a smaller path. Rows are counted per player
+    and file first, so an id that many rows share, or lack, weighs one row a file.
     """
-    bronze = inputs(spark, tables_dir).raw_registrations
-    first = (
-        bronze.where(F.col("player_id").isNotNull())
-        .groupBy("player_id")
-        .agg(F.min(F.struct("_ingested_at", "_source_file")).alias("_first"))
-    )
-    tagged = bronze.join(first, "player_id", "left").withColumn(
-        "_repeat",
-        F.col("_first").isNotNull() & (F.struct("_ingested_at", "_source_file") > F.col("_first")),
-    )
-    return tagged.groupBy("_source_file").agg(
+    load = F.struct("_ingested_at", "_source_file")
+    copies = inputs(spark, tables_dir).raw_registrations.groupBy("player_id", "_ingested_at", "_source_file").agg(
         F.min("ingest_date").alias("ingest_date"),
-        F.min("_ingested_at").alias("_ingested_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("player_id").isNull()).cast("bigint").alias("null_ids"),
-        F.count_if(F.col("created_at").isNull()).cast("bigint").alias("null_created"),
-        F.count_if(F.col("_repeat")).cast("bigint").alias("repeat_rows"),
+        F.count_if(F.col("created_at").isNull()).alias("null_created"),
         F.min("created_at").alias("min_created"),
         F.max("created_at").alias("max_created"),
     )
+    repeated = F.col("player_id").isNotNull() & (load > F.min(load).over(Window.partitionBy("player_id")))
+    return copies.withColumn("_repeated", repeated).groupBy("_source_file").agg(
+        F.min("ingest_date").alias("ingest_date"),
+        F.min("_ingested_at").alias("_ingested_at"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("player_id").isNull(), F.col("rows")).otherwise(0)).alias("null_ids"),
+        F.sum("null_created").alias("null_created"),
+        F.sum(F.when(F.col("_repeated"), F.col("rows")).otherwise(0)).alias("repeat_rows"),
+        F.min("min_created").alias("min_created"),
+        F.max("max_created").alias("max_created"),
+    )
 
 
 def column_arrival_report(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
