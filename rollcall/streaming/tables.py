@@ -11,6 +11,9 @@ repeats.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from pyspark.sql import types as T
 from rollcall.functions.text import alias_map
 from rollcall.operators.clean import exclude_flagged, quarantine_rows
 from rollcall.plans.silver import BRONZE_COLUMNS, QUARANTINE_RULES, build_silver, kept_copies
+from rollcall.session import StateLog
 from rollcall.sources.storage import VersionedTable
 from rollcall.sources.tables import BRONZE_SCHEMA
 
@@ -59,24 +63,53 @@ class KeptCopies:
     stored copies is the earliest of all that arrived, so late and repeated
     copies, and micro-batches run again after a failure, need no care here.
     Internal players are kept too: a later copy must not bring them back.
+
+    When a run leaves more than ``GROWTH`` times the rows of the last compaction,
+    the copies are reduced to one for each player in a new folder. So reads stay
+    in proportion to the players, and each stored row is rewritten a bounded
+    number of times on average. Readers of the old folder are not disturbed.
     """
 
     SCHEMA = T.StructType([*[BRONZE_SCHEMA[c] for c in BRONZE_COLUMNS], T.StructField("_loaded_at", T.TimestampType())])
+    GROWTH = 2
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._log = StateLog(spark, f"{path}/_compacted")
 
-    def add(self, batch: DataFrame, epoch_id: int) -> None:
-        kept_copies(batch).withColumn("_loaded_at", F.current_timestamp()).write.mode("append").parquet(self.path)
+    def _state(self) -> tuple[str, int]:
+        """The folder in use, and its rows when it was last compact (0 before the first run ends)."""
+        state = self._log.read()
+        return tuple(json.loads(state)) if state else ("first", 0)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        _run(stream.writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint))
+        folder, _ = self._state()
+
+        def add(batch: DataFrame, epoch_id: int) -> None:
+            kept_copies(batch).withColumn("_loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{self.path}/{folder}")
+
+        _run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+        self._compact_if_grown()
+
+    def _compact_if_grown(self) -> None:
+        folder, compact_rows = self._state()
+        rows = self._read(folder).count()
+        if rows <= self.GROWTH * compact_rows:
+            return
+        if compact_rows:  # the first run's copies are the measure for later ones
+            old, folder = folder, uuid.uuid4().hex
+            kept_copies(self._read(old)).write.parquet(f"{self.path}/{folder}")
+            rows = self._read(folder).count()
+        self._log.write(json.dumps([folder, rows]))
 
     def read(self) -> DataFrame:
         """The stored copies, one or more for each player."""
+        return self._read(self._state()[0])
+
+    def _read(self, folder: str) -> DataFrame:
         try:
-            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+            return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/{folder}")
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":  # nothing has arrived yet
                 return self.spark.createDataFrame([], self.SCHEMA)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from rollcall.plans.silver import build_silver
+from rollcall.plans.silver import build_silver, kept_copies
 from rollcall.settings import UTC
 from rollcall.sources.storage import VersionedTable
 from rollcall.sources.tables import BRONZE_SCHEMA, read_table
@@ -117,3 +117,17 @@ def test_a_later_batch_leaves_stored_files_untouched(spark, small_dir, scratch_d
     silver.run(st.bronze_stream(spark, landing, BRONZE_SCHEMA), ck)
     assert before and before.items() < stored().items()
     assert {r["player_id"]: r["platform_code"] for r in silver.read().collect()}.keys() == {"b", "c"}
+
+
+def test_stored_copies_stay_in_proportion_to_players(spark, scratch_dir):
+    landing, kept, ck = (os.path.join(scratch_dir, name) for name in ("landing", "kept", "ck"))
+    copies = st.KeptCopies(spark, kept)
+    stored = []
+    for day in range(1, 6):  # every day brings both players again; b's earliest copy comes on the fourth
+        rows = [_row("a", t(day), t(day, 20), src=f"f{day}"), _row("b", t(10 - day if day < 4 else day - 3), t(day, 20), src=f"f{day}")]
+        spark.createDataFrame(rows, BRONZE_DDL).coalesce(1).write.mode("append").parquet(landing)
+        copies.run(st.bronze_stream(spark, landing, BRONZE_SCHEMA), ck)
+        stored.append(copies.read().count())
+    assert stored == [2, 4, 2, 4, 2]
+    earliest = {r["player_id"]: r["_source_file"] for r in kept_copies(copies.read()).collect()}
+    assert earliest == {"a": "f1", "b": "f4"}
