@@ -7,7 +7,7 @@ result of each stage to the shared folder before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontamination, language, packing, quality, simhash
@@ -31,23 +31,30 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return quality.judge_quality(_with_row(docs), model, carry=("row",)).where("kept").select("row.*")
 
 
+def _keyed(rows: DataFrame, text_hash: Column, *columns: Column) -> DataFrame:
+    """``columns`` behind two that tell documents apart and are never null: ``key`` from the id, and ``hash`` from the text."""
+    return rows.select(F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit("")).alias("key"), text_hash.alias("hash"), *columns)
+
+
 def _matching(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose id and text hash are, or are not, among ``chosen`` (id, hash)."""
-    chosen = chosen.toDF("chosen_id", "chosen_hash")
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]) & (F.xxhash64(docs["text"]) == chosen["chosen_hash"]), how)
+    """Rows of ``docs``, as ``row``, whose id and text hash are, or are not, among ``chosen`` (doc_id, text_hash)."""
+    rows = _keyed(docs, F.xxhash64("text"), F.struct("*").alias("row"))
+    return rows.join(_keyed(chosen, F.col("text_hash")), ["key", "hash"], how)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; of repeated rows, one."""
     groups = simhash.group_near_duplicates(docs)
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
-    return _matching(docs, first.select("first.doc_id", "first.text_hash"), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = _matching(docs, first.select("first.doc_id", "first.text_hash"), "left_semi")
+    # Repeated rows share the join's keys, so they already lie together and no text moves again.
+    return kept.dropDuplicates(["key", "hash"]).select("row.*")
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return _matching(docs, found.where("contaminated").select("doc_id", "text_hash"), "left_anti")
+    return _matching(docs, found.where("contaminated").select("doc_id", "text_hash"), "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
