@@ -202,19 +202,21 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_col: str =
     """
     ship_package(documents.sparkSession)
     held = [id_col, *carry]
+    sent = held if text_col in held else [*held, text_col]  # a carried text is sent once
+    at = sent.index(text_col)
     fields = [T.StructField(f"held_{i}", documents.schema[c].dataType) for i, c in enumerate(held)]
     out = T.StructType([*fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.names, "und"], dtype=object)
-        for batch in slices(batches, len(held), 2 << 20):
-            each, limits = word_languages(model, batch.column(len(held)))
+        for batch in slices(batches, at, 1 << 20):
+            each, limits = word_languages(model, batch.column(at))
             total = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, axis=0)])
             share = (total[limits[1:]] - total[limits[:-1]]) / np.maximum(np.diff(limits), 1)[:, None]
             best = np.where(np.diff(limits) > 0, share.argmax(axis=1), len(model.names))
             score = np.where((np.diff(limits) > 0) & (model.names[0] is not None), share.max(axis=1), 0).clip(0, 1)
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(held)], pa.array(names[best], pa.string()), pa.array(score)], names=out.fieldNames())
 
-    columns = [F.col(c).alias(f"held_{i}") for i, c in enumerate(held)]
-    found = documents.select(*columns, F.col(text_col).alias("held_text")).mapInArrow(identify, out)
+    columns = [F.col(c).alias(f"held_{i}") for i, c in enumerate(sent)]
+    found = documents.select(*columns).mapInArrow(identify, out)
     return found.withColumnsRenamed({f"held_{i}": c for i, c in enumerate(held)})

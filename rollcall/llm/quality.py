@@ -182,12 +182,14 @@ def judge_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_
     """
     ship_package(documents.sparkSession)
     held = [id_col, *carry]
+    sent = held if text_col in held else [*held, text_col]  # a carried text is sent once
+    at = sent.index(text_col)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     names = [*(f"held_{i}" for i in range(len(held))), *counts, "base_failed", "score", "kept"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, len(held)):
-            texts = batch.column(len(held))
+        for batch in slices(batches, at):
+            texts = batch.column(at)
             words = split_words(texts)
             found = base_counts(texts, words)
             failed = (found["n_words"] < 20) | (100 * found["n_repeat_words"] > 30 * found["n_words"])
@@ -198,6 +200,6 @@ def judge_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_
     fields = [T.StructField(names[i], documents.schema[c].dataType) for i, c in enumerate(held)]
     fields += [T.StructField(c, T.LongType()) for c in counts]
     fields += [T.StructField("base_failed", T.BooleanType()), T.StructField("score", T.DoubleType()), T.StructField("kept", T.BooleanType())]
-    columns = [F.col(c).alias(f"held_{i}") for i, c in enumerate(held)]
-    judged = documents.select(*columns, F.col(text_col).alias("held_text")).mapInArrow(judge, T.StructType(fields))
+    columns = [F.col(c).alias(f"held_{i}") for i, c in enumerate(sent)]
+    judged = documents.select(*columns).mapInArrow(judge, T.StructType(fields))
     return judged.withColumnsRenamed({f"held_{i}": c for i, c in enumerate(held)})
