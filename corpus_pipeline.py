@@ -14,21 +14,21 @@ from rollcall.llm import decontamination, language, packing, quality, simhash
 from rollcall.llm.shipping import stage
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """Id, text and the whole row as one column, whatever its columns are called."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """Id, text and all other columns as one, ``rest``, whatever they are called."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("doc_id", "text").alias("rest"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in any language, also where no document says its own; texts without a letter go."""
-    found = language.identify_language(_with_row(docs), language.train_language_model(docs), carry=("row",))
-    return found.where("lang_pred is distinct from 'und'").select("row.*")
+    found = language.identify_language(_with_rest(docs), language.train_language_model(docs), carry=("text", "rest"))
+    return found.where("lang_pred is distinct from 'und'").select("doc_id", "text", "rest.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the base rules and the quality classifier."""
     model = quality.train_quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality.judge_quality(_with_row(docs), model, carry=("row",)).where("kept").select("row.*")
+    return quality.judge_quality(_with_rest(docs), model, carry=("text", "rest")).where("kept").select("doc_id", "text", "rest.*")
 
 
 def _keyed(rows: DataFrame, text_hash: Column, *columns: Column) -> DataFrame:
