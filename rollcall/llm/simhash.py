@@ -83,7 +83,8 @@ def near_pairs(distinct: DataFrame, most_bits: int = 3) -> DataFrame:
     other = F.when(F.col("off") == 0, F.lit(0)).otherwise(F.col("i").bitwiseXOR(F.col("off")))
     near = near.select("half", _flip(_flip(F.col("value"), F.col("i")), other).alias("anchor"), F.col("bits").alias("other"))
     close = (F.col("bits") != F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= most_bits)
-    return home.join(near, ["half", "anchor"]).where(close).select(F.greatest("bits", "other").alias("a"), F.least("bits", "other").alias("b")).distinct()
+    # Spark estimates the copies by the size of what they are made from, and would broadcast all of them through the driver.
+    return home.join(near.hint("merge"), ["half", "anchor"]).where(close).select(F.greatest("bits", "other").alias("a"), F.least("bits", "other").alias("b")).distinct()
 
 
 def connect(pairs: DataFrame) -> DataFrame:

@@ -241,6 +241,12 @@ def test_near_pairs_and_groups_equal_brute_force(spark):
     assert {b: found.get(b, b) for b in bits} == root
 
 
+def test_copies_at_anchors_are_not_broadcast(spark):
+    pairs = simhash.near_pairs(spark.range(50).select(F.xxhash64("id").alias("bits")).distinct())
+    assert pairs.collect() == []
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_main_text_of_pages(spark, small_dir):
     pages = spark.read.parquet(os.path.join(small_dir, "pages.parquet"))
     model = html_text.train_page_model(pages)
