@@ -88,11 +88,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal all documents uniformly to eight shards with equally many rows."""
+    """Deal all documents, with their texts, uniformly to eight shards with equally many rows; sizes and checksums are of the dealt texts."""
+    dealt = sharding.shuffle_into_shards(_table(spark, tables_dir, "documents"), 8)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = _table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = sharding.shuffle_into_shards(rows, 8)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+    return dealt.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

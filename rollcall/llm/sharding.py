@@ -2,8 +2,8 @@
 
 How many rows of each partition go to each shard is drawn first, from the
 hypergeometric distribution that a uniform permutation of all rows would give.
-Each partition is then permuted locally and dealt by these counts, rows are
-exchanged once, and each shard is permuted again. Sizes are exact because they
+Each partition is then permuted where it lies and dealt by these counts, rows
+are exchanged once, and each shard is permuted again. Sizes are exact because they
 are an input of the draw.
 
 Rows are only handled by DataFrame operations. The driver sees one count for
@@ -41,7 +41,7 @@ def draw_counts(partitions: list[int], shards: int, seed: int) -> np.ndarray:
     return drawn
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 17, block_rows: int = 200_000) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 17, block_rows: int = 50_000) -> DataFrame:
     """Deal all rows to ``shards`` shards, uniformly at random.
 
     Returns the rows with ``shard`` (from 0) and ``slot``, the place in the
@@ -52,23 +52,23 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 17, block_
     """
     rows = rows.drop("shard", "slot")
     spark, columns = rows.sparkSession, rows.columns
-    # Written once, so that partitions and the order within them hold from here on.
-    placed = stage(rows.select(F.struct(*columns).alias("row"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("number")), "shard-rows")
+    # Written once, so that partitions and the order within them hold from here on. Each task sorts its rows by a random
+    # key, so their order in it is the first permutation, and whole rows needn't move for it.
+    numbered = rows.select(F.struct(*columns).alias("row"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("number"))
+    local = numbered.sortWithinPartitions(F.xxhash64("number", F.lit(seed)), "number")
+    placed = stage(local.withColumn("rank", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1), "shard-rows")
     counts = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
     parts = sorted(counts)
     limits = draw_counts([counts[p] for p in parts], shards, seed).cumsum(axis=1).tolist()
     dealt_by = stage(literal_rows(spark, list(zip(parts, limits)), "part int, limits array<bigint>"), "shard-limits")
-    local = Window.partitionBy("part").orderBy(F.xxhash64("number", F.lit(seed)), "number")
+    # The second permutation sorts by a random key; blocks of that key bound what one task sorts.
+    blocks = max(1, -(-sum(counts.values()) // (shards * block_rows)))
     dealt = (
-        placed.withColumn("rank", F.row_number().over(local))
-        .join(dealt_by, "part")
+        placed.join(dealt_by, "part")
         .withColumn("shard", F.size(F.filter("limits", lambda limit: limit < F.col("rank"))))
-        .select("row", "number", "shard")
+        .withColumn("key", F.xxhash64("number", F.lit(seed + 1)))
+        .select("row", "number", "shard", "key", F.pmod(F.shiftright("key", 20), F.lit(blocks)).alias("block"))
     )
-    # The second permutation sorts by a random key; blocks of that key bound what one task sorts.
-    blocks = max(1, -(-sum(counts.values()) // (shards * block_rows)))
-    key = F.xxhash64("number", F.lit(seed + 1))
-    dealt = stage(dealt.withColumn("key", key).withColumn("block", F.pmod(F.shiftright("key", 20), F.lit(blocks))), "shard-deal")
     sizes = dealt.groupBy("shard", "block").count()
     earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("shard", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))

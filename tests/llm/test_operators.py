@@ -241,6 +241,16 @@ def test_near_pairs_and_groups_equal_brute_force(spark):
     assert {b: found.get(b, b) for b in bits} == root
 
 
+def test_whole_documents_are_dealt(spark, scratch_dir, monkeypatch):
+    texts = ["one", None, "", "É two\nlines", "one"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    deal, given = sharding.shuffle_into_shards, []
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, shards: given.append(rows) or deal(rows, shards))
+    found = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in jobs.document_shards(spark, scratch_dir).collect()}
+    assert given[0].columns == ["doc_id", "text"]
+    assert found == {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+
+
 def test_copies_at_anchors_are_not_broadcast(spark):
     pairs = simhash.near_pairs(spark.range(50).select(F.xxhash64("id").alias("bits")).distinct())
     assert pairs.collect() == []
