@@ -24,10 +24,10 @@ from rollcall.sources.storage import PartitionedTable, is_empty, read_back, writ
 
 
 def fact_table(silver: PartitionedTable, root: str, fact: DataFrame) -> PartitionedTable:
-    """The fact as a table partitioned by sign-up day like ``silver``; filled from ``fact`` at first."""
+    """The fact as a table partitioned by sign-up day like ``silver``; filled at first from ``fact``, which is made from silver's rows."""
     table = PartitionedTable(silver.spark, root, "registration_date", fact.schema)
     if table.version() is None:
-        table.replace_partitions(fact, [])
+        table.replace_partitions(fact, [], None, True)
     return table
 
 

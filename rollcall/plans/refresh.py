@@ -45,7 +45,7 @@ class DailyGold:
         )
         self.fact = self._table("fact_registrations", gold.fact.schema)
         if days:
-            self.fact.replace_partitions(gold.fact, days)
+            self.fact.replace_partitions(gold.fact, days, None, True)
         cells = marts.daily_aggregate(replace(gold, fact=self.fact.read(days)), settings.min_cell_size)
         cells = cells.withColumn("built_at", F.lit(settings.as_of).cast("timestamp"))
         self.daily = self._table("daily_registrations", cells.schema)

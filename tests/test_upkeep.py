@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
@@ -18,7 +19,7 @@ from rollcall.plans.incremental import merge_upsert, silver_table
 from rollcall.plans.maintenance import backfill_platforms, fact_table, purge_players
 from rollcall.plans.silver import build_silver, silver_as_of
 from rollcall.settings import Settings
-from rollcall.sources.storage import PartitionedTable
+from rollcall.sources.storage import FEW_KEYS, PartitionedTable, by_count
 from rollcall.sources.tables import ACCOUNT_SCHEMA, BRONZE_SCHEMA, LOOKUP_SCHEMAS, Inputs
 from tests.made_up import LOOKUPS, account, at, copy, write_tables
 
@@ -151,6 +152,28 @@ def test_purge_removes_players_from_both_tables(spark, countries, scratch_dir, m
     assert purge_players(silver, fact, flagged, "s") == 0 and silver.version() == version
 
 
+def test_deleting_few_rows_moves_no_other(spark, countries, scratch_dir, monkeypatch):
+    silver = _silver(spark, scratch_dir, [copy(account(f"{day}-{n}", at(6, day))) for day in (1, 2, 3) for n in range(9)], countries)
+    assert not os.path.exists(f"{scratch_dir}/_staging")  # an empty table takes its first rows at once
+    before, publish, written = _content(silver), PartitionedTable.replace_partitions, []
+
+    def watch(table, content, touched, files=None, together=False):
+        written.append((content._jdf.queryExecution().toString(), together))
+        return publish(table, content, touched, files, together)
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", watch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert silver.delete(spark.createDataFrame([("1-3",), ("2-0",), ("x",), ("1-3",), (None,)], "player_id string"), "player_id") == 2
+        many = spark.range(9).join(by_count(spark.range(5), FEW_KEYS + 1), "id", "left_anti")
+        assert many.count() == 4 and "SortMergeJoin" in many._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    [(plan, together)] = written
+    assert together and "SortMergeJoin" not in plan.split("Physical Plan")[1].split("InMemoryRelation")[0]
+    assert _content(silver) == [row for row in before if "player_id='1-3'" not in row and "player_id='2-0'" not in row]
+
+
 def test_new_aliases_reach_players_through_their_own_copy(spark, countries, scratch_dir):
     bronze = [
         copy(account("deck", at(6, 1), " Steam Deck")), copy(account("other", at(6, 1), "stadia")), copy(account("other", at(6, 1), "steam deck"), at(6, 9)), copy(account("pc", at(6, 2))),
