@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.keys import salted_hash
 from rollcall.functions.text import alias_map
+from rollcall.operators.clean import valid_rows
 from rollcall.plans.incremental import merge_upsert
 from rollcall.plans.refresh import DailyGold
-from rollcall.plans.silver import build_silver, kept_copies
+from rollcall.plans.silver import DEDUP_ORDER, REQUIRED, build_silver
 from rollcall.session import StateLog
 from rollcall.settings import Settings
-from rollcall.sources.storage import PartitionedTable, is_empty, read_back, write_table
+from rollcall.sources.storage import PartitionedTable, by_count, is_empty, read_back, write_table
 
 
 def fact_table(silver: PartitionedTable, root: str, fact: DataFrame) -> PartitionedTable:
@@ -80,14 +81,18 @@ def withdraw_files(bronze: PartitionedTable, silver: PartitionedTable, files: Da
     repeated, and repeating a finished one changes nothing.
     """
     files = files.select("_source_file").distinct()
+    files = by_count(files, files.count())
     rows = bronze.read()
-    touched = rows.join(files, "_source_file", "left_semi").where("player_id is not null").select("player_id").distinct()
-    kept = kept_copies(rows.join(touched, "player_id", "left_semi"))
+    copies = valid_rows(rows.select("player_id", *DEDUP_ORDER), REQUIRED).join(files.withColumn("withdrawn", F.lit(True)), "_source_file", "left")
+    # The order of copies decides which file the kept one is from, so no other column is needed to find whom it's lost for.
+    kept = F.min(F.struct(*DEDUP_ORDER, "withdrawn")).alias("kept")
+    players = copies.groupBy("player_id").agg(kept, F.bool_or(F.col("withdrawn").isNull()).alias("has_other"))
     path = f"{silver.root}/_staging/withdrawn-{uuid.uuid4().hex}"
-    write_table(kept.join(files, "_source_file", "left_semi").select("player_id"), path)
-    lost = silver.spark.read.schema("player_id string").parquet(path)
+    write_table(players.where("kept.withdrawn").select("player_id", "has_other"), path)
+    lost = silver.spark.read.schema("player_id string, has_other boolean").parquet(path)
     if not is_empty(lost):
-        rest = rows.join(files, "_source_file", "left_anti").join(lost, "player_id", "left_semi")
+        others = lost.where("has_other").select("player_id")
+        rest = rows.join(files, "_source_file", "left_anti").join(by_count(others, others.count()), "player_id", "left_semi")
         merge_upsert(silver, build_silver(rest, countries, as_of), "player_id", outdated=lost)
     bronze.delete(files, "_source_file")
 

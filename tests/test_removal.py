@@ -84,6 +84,34 @@ def test_withdrawn_files_leave_silver_as_if_never_loaded(spark, tables, lookups,
     assert (bronze.table.version(), silver.version()) == versions
 
 
+def _watch(monkeypatch):
+    """Record which tables are written, by folder, and whether their rows were left where they lay."""
+    publish, seen = PartitionedTable.replace_partitions, []
+
+    def replace(table, *args):
+        seen.append((table.root.rsplit("/", 1)[-1], args[3:] == (True,)))
+        return publish(table, *args)
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", replace)
+    return seen
+
+
+def test_withdrawal_reads_whole_rows_only_of_players_with_another_copy(spark, tables, lookups, monkeypatch):
+    bronze, silver = tables
+    bad = spark.createDataFrame([(row[12],) for row in ROWS if row[11] == BAD], "_source_file string")
+    written = _watch(monkeypatch)
+    withdraw_files(bronze.table, silver, bad, lookups["country_codes"], at(7, 2))
+    lost = spark.read.parquet(f"{silver.root}/_staging/withdrawn-*")
+    assert {r["player_id"]: r["has_other"] for r in lost.collect()} == {"only bad": False, "next copy": True, "appears": True, "vanishes": True}
+    assert written == [("silver", False), ("rows", True)]
+
+
+def test_the_fact_is_written_where_silver_lies(spark, scratch_dir, tables, lookups, monkeypatch):
+    written = _watch(monkeypatch)
+    DailyGold(spark, f"{scratch_dir}/gold").refresh(tables[1], lookups, Settings())
+    assert written == [("fact_registrations", True), ("daily_registrations", False)]
+
+
 def test_erased_players_leave_every_table_and_stay_away(spark, scratch_dir, tables, lookups, monkeypatch):
     bronze, silver = tables
     settings, gold = Settings(), DailyGold(spark, f"{scratch_dir}/gold")
