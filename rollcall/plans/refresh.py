@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from rollcall.plans import checks, marts
 from rollcall.plans.publish import SUMMARY_SCHEMA, Check, Warehouse, run_checks, stage_tables
+from rollcall.plans.silver import kept_copies, silver_of
 from rollcall.session import StateLog, literal_rows
 from rollcall.settings import Settings
 from rollcall.sources.storage import PartitionedTable
@@ -59,10 +60,11 @@ class DailyGold:
 _SHOWN = {"country_key": "country_name", "age_band_key": "age_band_label", "channel_key": "channel"}
 
 
-def _build(warehouse: Warehouse, bronze: DataFrame, lookups: dict[str, DataFrame], settings: Settings) -> tuple[marts.Gold, DataFrame]:
-    """Silver, dimensions, fact and dashboard table, each written once and read back."""
+def _build(warehouse: Warehouse, kept: DataFrame, lookups: dict[str, DataFrame], settings: Settings) -> tuple[marts.Gold, DataFrame]:
+    """Silver, dimensions, fact and dashboard table from each player's earliest copy, each written once and read back."""
+    silver = silver_of(kept, lookups["country_codes"], settings.as_of)
     plan = marts.build_gold(
-        warehouse.spark, bronze, lookups["country_codes"], lookups["platforms"], lookups["age_bands"], lookups["campaigns"], settings
+        warehouse.spark, None, lookups["country_codes"], lookups["platforms"], lookups["age_bands"], lookups["campaigns"], settings, silver
     )
     tables = {name: getattr(plan, name) for name in ("silver", "dim_country", "dim_platform", "dim_age_band", "dim_channel", "dim_date")}
     staged = stage_tables(warehouse, tables).frames
@@ -76,12 +78,13 @@ def moved_players(old: marts.Gold, new: marts.Gold) -> DataFrame:
     """How many players show under another country, age band or channel in ``new``, by old and new place.
 
     Players are counted by their keys before the dimensions are joined, so these
-    joins see one row for each way to move. Small counts aren't hidden.
+    joins see one row for each way to move. Small counts aren't hidden. The
+    players' keys are hexadecimal text, and meet as bytes, which are half as long.
     """
-    sides = [g.fact.select("player_key", *[F.col(key).alias(f"{side}_{key}") for key in _SHOWN]) for side, g in (("old", old), ("new", new))]
+    sides = [g.fact.select(F.unhex("player_key").alias("player"), *[F.col(key).alias(f"{side}_{key}") for key in _SHOWN]) for side, g in (("old", old), ("new", new))]
     other_key = " or ".join(f"not (old_{key} <=> new_{key})" for key in _SHOWN)
     keys = [f"{side}_{key}" for key in _SHOWN for side in ("old", "new")]
-    moves = sides[0].join(sides[1], "player_key").where(other_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    moves = sides[0].join(sides[1], "player").where(other_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     for side, gold in (("old", old), ("new", new)):
         dims = {"country_key": gold.dim_country, "age_band_key": gold.dim_age_band, "channel_key": gold.dim_channel}
         for key, shown in _SHOWN.items():
@@ -98,11 +101,13 @@ def try_lookups(
 
     Returns the players that would move on the dashboard (``moved_players``), and
     for each check of the trial's tables how many violations it found. Everything
-    is written under ``root``; no published table changes.
+    is written under ``root``; no published table changes. Which copy of a player
+    counts doesn't depend on lookups, so both builds start from the same copies.
     """
     trial = {**lookups, **edited}
-    old, _ = _build(Warehouse(spark, f"{root}/as_is"), bronze, lookups, settings)
-    new, daily = _build(Warehouse(spark, f"{root}/trial"), bronze, trial, settings)
+    kept = stage_tables(Warehouse(spark, f"{root}/copies"), {"kept": kept_copies(bronze)}).frames["kept"]
+    old, _ = _build(Warehouse(spark, f"{root}/as_is"), kept, lookups, settings)
+    new, daily = _build(Warehouse(spark, f"{root}/trial"), kept, trial, settings)
     found = run_checks(
         spark,
         [

@@ -100,7 +100,11 @@ def standardize(rows: DataFrame, countries: DataFrame, loaded_at: datetime | Non
 
 def build_silver(bronze: DataFrame, countries: DataFrame, as_of: datetime) -> DataFrame:
     """Full load: one standardised row per real player from every bronze row given."""
-    kept = kept_copies(bronze)
+    return silver_of(kept_copies(bronze), countries, as_of)
+
+
+def silver_of(kept: DataFrame, countries: DataFrame, as_of: datetime) -> DataFrame:
+    """Silver from each player's earliest copy (``kept_copies``)."""
     return exclude_flagged(standardize(kept, countries, as_of), "is_internal")
 
 

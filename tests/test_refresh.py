@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rollcall.operators.dedup import dedup_first
 from rollcall.plans import marts
 from rollcall.plans.incremental import merge_upsert, silver_table
 from rollcall.plans.refresh import DailyGold, try_lookups
@@ -60,7 +61,9 @@ def test_refresh_equals_a_full_rebuild(spark, lookups, scratch_dir, monkeypatch)
     assert gold.refresh(silver, lookups, settings.at(at(6, 13))) == [] and _rows(gold.daily.read()) == left
 
 
-def test_trial_shows_who_moves_and_checks_the_edited_lookups(spark, lookups, scratch_dir):
+def test_trial_shows_who_moves_and_checks_the_edited_lookups(spark, lookups, scratch_dir, monkeypatch):
+    dedups = []
+    monkeypatch.setattr("rollcall.plans.silver.dedup_first", lambda *args: dedups.append(args) or dedup_first(*args))
     players = [
         *[account(f"old{n}", at(6, 3), born=1950) for n in range(2)], account("cn", at(6, 3), country="cn"), account("both", at(6, 4), country="CHN", born=1950),
         account("same", at(6, 3)), account("listed", at(6, 3), campaign="c3"), account("c1", at(6, 3), campaign="c1"),
@@ -74,6 +77,7 @@ def test_trial_shows_who_moves_and_checks_the_edited_lookups(spark, lookups, scr
     edited = {name: spark.createDataFrame(rows, LOOKUP_SCHEMAS[name]) for name, rows in edit.items() if name != "country_codes"}
     edited["country_codes"] = spark.createDataFrame(edit["country_codes"][:-1], LOOKUP_SCHEMAS["country_codes"])
     moves, found = try_lookups(spark, bronze, lookups, edited, f"{scratch_dir}/good", Settings())
+    assert len(dedups) == 1  # both builds start from the same copies
     assert sorted(map(tuple, moves.collect())) == [
         ("United States", "United States", "Adult", "Adult", "Unknown", "Paid", 1),
         ("United States", "United States", "Adult", "Senior", "Organic", "Organic", 2),
