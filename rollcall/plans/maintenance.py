@@ -131,10 +131,13 @@ def erase_players(
         under_way.write(path)
     record = spark.read.schema("player_key string, bronze_rows long, silver_rows long, quarantine_rows long").parquet(path)
     ids = bronze.read().where("player_id is not null").select("player_id").distinct()
-    ids = ids.withColumn("player_key", salted_hash("player_id", settings.salt, spark)).join(record, "player_key", "left_semi").select("player_id")
-    silver.delete(ids, "player_id")
-    gold.refresh(silver, lookups, settings)
-    for table in (quarantine, landing, bronze):
-        table.delete(ids, "player_id")
+    ids = ids.withColumn("player_key", salted_hash("player_id", settings.salt, spark)).join(record, "player_key", "left_semi").select("player_id").persist()
+    try:
+        silver.delete(ids, "player_id")
+        gold.refresh(silver, lookups, settings)
+        for table in (quarantine, landing, bronze):
+            table.delete(ids, "player_id")
+    finally:
+        ids.unpersist()
     under_way.write("none")
     return record

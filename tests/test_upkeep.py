@@ -19,7 +19,8 @@ from rollcall.plans.incremental import merge_upsert, silver_table
 from rollcall.plans.maintenance import backfill_platforms, fact_table, purge_players
 from rollcall.plans.silver import build_silver, silver_as_of
 from rollcall.settings import Settings
-from rollcall.sources.storage import FEW_KEYS, PartitionedTable, by_count
+from rollcall.sources import storage
+from rollcall.sources.storage import FEW_KEYS, PartitionedTable, by_count, mark_possible
 from rollcall.sources.tables import ACCOUNT_SCHEMA, BRONZE_SCHEMA, LOOKUP_SCHEMAS, Inputs
 from tests.made_up import LOOKUPS, account, at, copy, write_tables
 
@@ -174,7 +175,30 @@ def test_deleting_few_rows_moves_no_other(spark, countries, scratch_dir, monkeyp
     assert _content(silver) == [row for row in before if "player_id='1-3'" not in row and "player_id='2-0'" not in row]
 
 
-def test_new_aliases_reach_players_through_their_own_copy(spark, countries, scratch_dir):
+def test_deleting_many_rows_moves_only_those_that_may_go(spark, countries, scratch_dir, monkeypatch):
+    silver = _silver(spark, scratch_dir, [copy(account(f"{day}-{n}", at(6, day))) for day in (1, 2, 3) for n in range(200)], countries)
+    gone = spark.createDataFrame([(f"{day}-{n}",) for day in (1, 3) for n in range(0, 200, 4)], "player_id string")
+    marked = mark_possible(silver.read(), gone, "player_id", 100)
+    assert marked.where("_possible").join(gone, "player_id").count() == 100
+    assert marked.where("_possible").count() < 200
+
+    before, publish, written = _content(silver), PartitionedTable.replace_partitions, []
+
+    def watch(table, content, touched, files=None, together=False):
+        written.append(together)
+        return publish(table, content, touched, files, together)
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", watch)
+    monkeypatch.setattr(storage, "FEW_KEYS", 10)
+    assert silver.delete(gone, "player_id") == 100 and written == [True]
+    left = _content(silver)
+    assert len(left) == 500 and set(left) < set(before)
+    assert silver.read().join(gone, "player_id").count() == 0
+    merge_upsert(silver, silver.read(["2024-06-02"]).where("player_id like '%5'").withColumn("platform_code", F.lit("ios")), "player_id")
+    assert silver.read().count() == 500 and silver.read().where("platform_code = 'ios'").count() == 20
+
+
+def test_new_aliases_reach_players_through_their_own_copy(spark, countries, scratch_dir, monkeypatch):
     bronze = [
         copy(account("deck", at(6, 1), " Steam Deck")), copy(account("other", at(6, 1), "stadia")), copy(account("other", at(6, 1), "steam deck"), at(6, 9)), copy(account("pc", at(6, 2))),
     ]
