@@ -50,7 +50,8 @@ def backfill_platforms(silver: PartitionedTable, bronze: DataFrame, aliases: Map
     of, not from later copies of the player.
     """
     unknown = silver.read().where(F.col("platform_code") == F.lit("unknown"))
-    copies = bronze.select(
+    players = unknown.select("player_id")
+    copies = silver.among(bronze, players, "player_id", players.count()).select(
         F.col("player_id").alias("of_player"), F.col("created_at").alias("of_time"), F.col("_ingested_at").alias("of_load"), F.col("_source_file").alias("of_file"), "platform"
     )
     same = (

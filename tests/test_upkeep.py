@@ -205,7 +205,15 @@ def test_new_aliases_reach_players_through_their_own_copy(spark, countries, scra
     silver = _silver(spark, scratch_dir, bronze, countries)
     before = {r["player_id"]: r for r in silver.read().collect()}
     rows = spark.createDataFrame(bronze, BRONZE_SCHEMA)
+    among, compared = PartitionedTable.among, []
+
+    def watch(table, *args):
+        compared.append(among(table, *args))
+        return compared[-1]
+
+    monkeypatch.setattr(PartitionedTable, "among", watch)
     assert backfill_platforms(silver, rows, {"pc": ("pc", "steam deck")}) == 1
+    assert sorted(r["player_id"] for r in compared[0].collect()) == ["deck", "other", "other"]  # no copy of a player with a known platform
     after = {r["player_id"]: r for r in silver.read().collect()}
     assert {p: r["platform_code"] for p, r in after.items()} == {"deck": "pc", "other": "unknown", "pc": "pc"}
     assert after["deck"].asDict() == before["deck"].asDict() | {"platform_code": "pc"}
