@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.keys import salted_hash
 from rollcall.jobs import ingest, maintenance
+from rollcall.operators.dedup import dedup_first
 from rollcall.operators.privacy import coarsen_small_cells
 from rollcall.plans import feed as feeds
+from rollcall.plans import silver as silver_plans
 from rollcall.plans.history import replay_reconciliation
 from rollcall.plans.incremental import merge_upsert, silver_table
 from rollcall.plans.maintenance import backfill_platforms, fact_table, purge_players
-from rollcall.plans.silver import build_silver, silver_as_of
+from rollcall.plans.silver import build_silver, kept_copies, kept_copies_in_place, silver_as_of
 from rollcall.settings import Settings
 from rollcall.sources import storage
 from rollcall.sources.storage import FEW_KEYS, PartitionedTable, by_count, mark_possible
@@ -239,3 +241,28 @@ def test_compaction_merges_files_and_changes_no_row(spark, countries, scratch_di
     assert _content(silver) == before
     reread = silver_table(spark, scratch_dir)
     assert _content(reread) == before and reread.manifest() == silver.manifest()
+
+
+def test_rows_that_a_merge_keeps_stay_where_they_lie(spark, scratch_dir, countries, monkeypatch):
+    """Many updates are mostly new players; only what they replace decides whether the other rows must move."""
+    monkeypatch.setattr(storage, "FEW_KEYS", 5)
+    old = [copy(account(f"o{n}", at(6, 3))) for n in range(20)]
+    table = _silver(spark, f"{scratch_dir}/s", old, countries)
+    written, publish = [], PartitionedTable.replace_partitions
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda self, content, touched, files=None, together=False: written.append(together) or publish(self, content, touched, files, together))
+    new = [copy(account(f"n{n}", at(6, 3))) for n in range(12)] + [copy(account("o1", at(6, 4), "ios"))]
+    merge_upsert(table, build_silver(spark.createDataFrame(new, BRONZE_SCHEMA), countries, at(6, 30)), "player_id")
+    assert written == [True]
+    found = {row["player_id"]: row["platform_code"] for row in table.read().collect()}
+    assert table.read().count() == 32 and found == {f"o{n}": "pc" for n in range(20)} | {f"n{n}": "pc" for n in range(12)} | {"o1": "ios"}
+
+
+def test_only_players_with_several_copies_are_compared(spark, scratch_dir, monkeypatch):
+    rows = [copy(account(f"p{n}", at(6, 3))) for n in range(40)] + [copy(account(None, at(6, 3))), copy(account("x", None), at(6, 4))]
+    rows += [copy(account("p1", at(6, 2), "ios")), copy(account("p2", at(6, 3), "ios"), at(6, 20)), copy(account("p3", at(6, 3)))]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    expected = sorted(map(str, kept_copies(bronze).collect()))
+    compared = []
+    monkeypatch.setattr(silver_plans, "dedup_first", lambda df, *args: compared.append(df) or dedup_first(df, *args))
+    assert sorted(map(str, kept_copies_in_place(bronze, f"{scratch_dir}/ids").collect())) == expected
+    assert {"p1", "p2", "p3"} <= {row["player_id"] for row in compared[0].collect()} and compared[0].count() < 12
